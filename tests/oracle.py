@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -39,7 +39,13 @@ def rows(df: pd.DataFrame) -> list[tuple]:
     df = df.rename(columns=str.lower)
     out = [tuple(_norm(v) if not (isinstance(v, float) and math.isnan(v)) else None for v in r)
            for r in df.astype(object).where(df.notna(), None).itertuples(index=False)]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in t))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isinf(a) and a == b)
+    return a == b
 
 
 def assert_same(spark_df, expected: pd.DataFrame) -> None:
@@ -49,4 +55,4 @@ def assert_same(spark_df, expected: pd.DataFrame) -> None:
     g, e = rows(got), rows(expected)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)
