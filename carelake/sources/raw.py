@@ -26,6 +26,8 @@ def read_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
