@@ -34,16 +34,22 @@ def type_tables(tables: Mapping[str, DataFrame], spec: Mapping[str, tuple] = SIL
 
 
 def run_silver(spark: SparkSession, bronze_root: str, silver_root: str,
-               spec: Mapping[str, tuple] = SILVER_TIME_COLUMNS) -> dict[str, bool]:
+               spec: Mapping[str, tuple] = SILVER_TIME_COLUMNS, parallelism: int = 8) -> dict[str, bool]:
     """Write every bronze dataset to silver once, with its time columns parsed.
 
-    Finished silver datasets are skipped, so a rerun changes nothing. Returns
-    dataset name to whether this run wrote it.
+    Finished silver datasets are skipped, so a rerun changes nothing. Tables
+    are written concurrently. Returns dataset name to whether this run wrote
+    it.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from carelake.sources import files
 
-    written = {}
-    for name, path in files.list_names(spark, bronze_root):
+    def write(entry: tuple[str, str]) -> tuple[str, bool]:
+        name, path = entry
         df = apply_types(spark.read.parquet(path), spec.get(name.lower(), ()))
-        written[name] = layers.write_layer(df, f"{silver_root}/{name}", mode="once")
-    return written
+        return name, layers.write_layer(df, f"{silver_root}/{name}", mode="once")
+
+    datasets = files.list_names(spark, bronze_root)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(datasets)))) as pool:
+        return dict(pool.map(write, datasets))
