@@ -13,6 +13,7 @@ from carelake.functions import calendar_days, whole_years
 from carelake.specs import AGE_RANGE, HORIZON_DAYS
 
 _DAY_SECONDS = 86_400
+_NULL_CHUNK = -(1 << 62)
 
 
 def join_patients(admissions: DataFrame, patients: DataFrame, key: str = "subject_id",
@@ -53,20 +54,20 @@ def with_next_event(df: DataFrame, entity: str = "subject_id", start: str = "adm
     admissions into a single task. Instead rows are windowed per entity and
     time chunk; the last row of a chunk takes the first start of the entity's
     next non-empty chunk, found over a per-chunk summary that holds one row
-    per (entity, chunk).
+    per (entity, chunk); it is aggregated map-side, so its shuffle carries at
+    most one row per (entity, chunk) and map task. Rows with a null entity
+    only see successors within their own chunk.
     """
-    chunk = F.floor(F.unix_seconds(F.col(start)) / F.lit(chunk_seconds))
+    # Null starts sort first, so they share a chunk below every real one.
+    chunk = F.coalesce(F.floor(F.unix_seconds(F.col(start)) / F.lit(chunk_seconds)), F.lit(_NULL_CHUNK))
     rows = df.withColumn("_chunk", chunk)
     in_chunk = Window.partitionBy(entity, "_chunk").orderBy(F.col(start).asc_nulls_first(), F.col(tiebreak))
     rows = (rows.withColumn("_has_next", F.lead(F.lit(True)).over(in_chunk))
                 .withColumn("_next_in_chunk", F.lead(start).over(in_chunk)))
     chunks = rows.groupBy(entity, "_chunk").agg(F.min(start).alias("_first"))
-    by_chunk = Window.partitionBy(entity).orderBy(F.col("_chunk").asc_nulls_first())
-    chunks = chunks.select(F.col(entity).alias("_c_entity"), F.col("_chunk").alias("_c_chunk"),
-                           F.lead("_first").over(by_chunk).alias("_next_chunk_first"))
-    # The null chunk (null starts) must find its summary row too.
-    cond = F.col(entity).eqNullSafe(F.col("_c_entity")) & F.col("_chunk").eqNullSafe(F.col("_c_chunk"))
-    joined = rows.join(chunks, on=cond, how="left").drop("_c_entity", "_c_chunk")
+    by_chunk = Window.partitionBy(entity).orderBy("_chunk")
+    chunks = chunks.select(entity, "_chunk", F.lead("_first").over(by_chunk).alias("_next_chunk_first"))
+    joined = rows.join(chunks, on=[entity, "_chunk"], how="left")
     nxt = F.when(F.col("_has_next").isNotNull(), F.col("_next_in_chunk")).otherwise(F.col("_next_chunk_first"))
     return joined.withColumn(out, nxt).drop("_chunk", "_has_next", "_next_in_chunk", "_next_chunk_first")
 
