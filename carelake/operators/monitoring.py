@@ -19,9 +19,17 @@ from carelake.specs import LATENCY_BOUNDS_MS
 SUCCESS = 200
 
 
-def distinct_requests(log: DataFrame, key: str = "request_id", ts: str = "ts") -> DataFrame:
-    """One row per request id, with ``ts`` as a UTC timestamp."""
+def distinct_requests(log: DataFrame, key: str = "request_id", ts: str = "ts",
+                      where: Column | None = None) -> DataFrame:
+    """One row per request id, with ``ts`` as a UTC timestamp.
+
+    Rows sharing a request id are copies, so a row filter gives the same
+    result before or after removing copies; applying it first lets it reach
+    the scan and shrinks the shuffle.
+    """
     dtype = log.schema[ts].dataType
+    if where is not None:
+        log = log.where(where)
     return log.dropDuplicates([key]).withColumn(ts, to_timestamp_column(ts, dtype))
 
 
@@ -110,7 +118,7 @@ def request_rate(log: DataFrame, width_minutes: int = 5, slide_minutes: int = 1,
 def rolling_mean_latency(log: DataFrame, width_minutes: int = 5, slide_minutes: int = 1,
                          by: Sequence[str] = ("endpoint",), latency: str = "latency_ms", ts: str = "ts") -> DataFrame:
     """Mean latency of all requests with a latency, per sliding window and group."""
-    rows = distinct_requests(log, ts=ts).where(F.col(latency).isNotNull())
+    rows = distinct_requests(log, ts=ts, where=F.col(latency).isNotNull())
     return (rows.groupBy(_windows(ts, width_minutes, slide_minutes).alias("window_start"), *by)
             .agg(F.count(F.lit(1)).alias("requests"), F.sum(latency).alias("_sum"))
             .select("window_start", *by, "requests", (F.col("_sum") / F.col("requests")).alias("mean_latency_ms")))
@@ -139,7 +147,7 @@ def latency_histogram(log: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS_M
                       by: Sequence[str] = ("endpoint", "status"), latency: str = "latency_ms") -> DataFrame:
     """Cumulative counts of latencies at or below each bound, with sum and count, per group."""
     by = list(by)
-    rows = distinct_requests(log).where(F.col(latency).isNotNull())
+    rows = distinct_requests(log, where=F.col(latency).isNotNull())
     aggs = [F.count_if(F.col(latency) <= F.lit(float(b))).alias(f"_b{i}") for i, b in enumerate(bounds)]
     wide = rows.groupBy(*by).agg(*aggs, F.sum(latency).alias("sum_ms"), F.count(F.lit(1)).alias("count"))
     buckets = F.array(*[F.struct(F.lit(float(b)).alias("le_ms"), F.col(f"_b{i}").alias("bucket_count"))
@@ -155,7 +163,7 @@ def request_counters(log: DataFrame, as_of: str, by: str = "endpoint", status: s
     A request ends at ts + latency. Rows without a latency are left out.
     ``as_of`` is a UTC time as text.
     """
-    rows = distinct_requests(log, ts=ts).where(F.col(latency).isNotNull())
+    rows = distinct_requests(log, ts=ts, where=F.col(latency).isNotNull())
     at = F.unix_micros(F.to_timestamp(F.concat(F.lit(as_of), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX"))
     start = _ts_micros(ts)
     end = start.cast("double") + F.col(latency) * 1000
@@ -173,6 +181,6 @@ def latency_quantile_approx(log: DataFrame, q: float = 0.95, by: Sequence[str] =
 
     The rank error is at most n / accuracy, well inside 0.01 n.
     """
-    rows = distinct_requests(log).where((F.col(status) == SUCCESS) & F.col(latency).isNotNull())
+    rows = distinct_requests(log, where=(F.col(status) == SUCCESS) & F.col(latency).isNotNull())
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
                                  F.percentile_approx(latency, q, accuracy).alias("p95_ms"))
