@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import ratio_or_zero
-from carelake.operators.ranking import running_totals
+from carelake.operators.ranking import materialize, running_totals
 from carelake.specs import GROUPED_GRID, MODEL_ORDER
 
 # Score ranges used to split running sums over distinct scores.
@@ -55,19 +55,23 @@ def threshold_sweep(scored: DataFrame, grid: tuple[int, int] = GROUPED_GRID, by:
 
     A row is positive when score >= threshold. Each ratio is 0 when its
     divisor is 0. Every grid value appears for every group. Rows are reduced
-    to counts per (group, grid bucket) before anything else, so the running
-    sums run over at most one row per grid value and group.
+    to counts per (group, grid bucket) in one pass; the cumulative counts
+    then come from a second aggregation over that small table, with no join
+    and no window.
     """
     by = list(by)
     first, last = grid
     rows = _scored(scored, score, label)
-    counts = rows.groupBy(*by, grid_index(score, first, last).alias("_i")).agg(
+    counts = rows.groupBy(*by, grid_index(score, first, last).alias("_b")).agg(
         F.count_if(_pos(label)).alias("_p"), F.count_if(~_pos(label)).alias("_n"))
-    totals = counts.groupBy(*by).agg(F.sum("_p").alias("_pos_total"))
-    grid_rows = totals.select(*by, "_pos_total", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_i"))
-    joined = grid_rows.join(counts, on=by + ["_i"], how="left").fillna(0, subset=["_p", "_n"])
-    w = Window.partitionBy(*by).orderBy(F.col("_i").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    swept = joined.select(*by, "_i", "_pos_total", F.sum("_p").over(w).alias("tp"), F.sum("_n").over(w).alias("fp"))
+    # Each bucket adds its counts to every threshold at or below it; the
+    # exploded rows are at most (grid size) per bucket of the small count table.
+    spread = counts.select(*by, "_b", "_p", "_n", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("_i"))
+    reached = F.col("_b") >= F.col("_i")
+    swept = spread.groupBy(*by, "_i").agg(
+        F.sum(F.when(reached, F.col("_p")).otherwise(0)).alias("tp"),
+        F.sum(F.when(reached, F.col("_n")).otherwise(0)).alias("fp"),
+        F.sum("_p").alias("_pos_total"))
     swept = swept.withColumn("fn", F.col("_pos_total") - F.col("tp"))
     return swept.select(
         *by,
@@ -125,9 +129,10 @@ def curve_points(scored: DataFrame, by: Sequence[str] = (), score: str = "score"
     above it (cumulative).
     """
     by = list(by)
-    points = _scored(scored, score, label).groupBy(*by, score).agg(
-        F.count_if(_pos(label)).alias("pos"), F.count_if(~_pos(label)).alias("neg"))
-    ranges = F.floor(F.col(score) * F.lit(_SCORE_RANGES))
+    points = materialize(_scored(scored, score, label).groupBy(*by, score).agg(
+        F.count_if(_pos(label)).alias("pos"), F.count_if(~_pos(label)).alias("neg")))
+    # Never null, so both branches of the running sums plan the same shuffle and share it.
+    ranges = F.coalesce(F.floor(F.col(score) * F.lit(_SCORE_RANGES)), F.lit(0))
     cum = running_totals(points, by, score, ["pos", "neg"], ranges, descending=True)
     return cum.withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import epoch_micros, to_timestamp_column
-from carelake.operators.ranking import running_totals
+from carelake.operators.ranking import materialize, running_totals
 from carelake.specs import LATENCY_BOUNDS_MS
 
 SUCCESS = 200
@@ -50,11 +50,9 @@ def exact_quantile(df: DataFrame, by: Sequence[str], value: str, q: float, out:
     rows = df.where(F.col(value).isNotNull())
     if not by:
         rows = rows.withColumn("_all", F.lit(1))
-    pts = rows.groupBy(*key, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranges = F.floor(F.log2(F.lit(1.0) + F.greatest(F.col(value), F.lit(0.0))) * 64)
-    cum = running_totals(pts, key, value, ["_c"], ranges)
-    sizes = pts.groupBy(*key).agg(F.sum("_c").alias("_n"))
-    with_n = cum.join(sizes, on=key, how="inner")
+    pts = materialize(rows.groupBy(*key, value).agg(F.count(F.lit(1)).alias("_c")))
+    ranges = F.coalesce(F.floor(F.log2(F.lit(1.0) + F.greatest(F.col(value), F.lit(0.0))) * 64), F.lit(0))
+    with_n = running_totals(pts, key, value, ["_c"], ranges, group_totals=True).withColumnRenamed("total__c", "_n")
     pos = F.lit(q) * (F.col("_n") - 1)
     lo = F.floor(pos)
     picked = with_n.groupBy(*key).agg(

@@ -16,40 +16,57 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    renamed = right.select(*[F.col(k).alias(prefix + k) for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(prefix + k))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, on=cond, how="left").drop(*[prefix + k for k in keys])
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Running sums read their input twice (the rows and the per-range
+    summary); materializing the reduced input keeps the expensive scan and
+    aggregation under it from running twice, and cuts the lineage so a lost
+    executor does not recompute it.
+    """
+    from carelake.sources.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def running_totals(points: DataFrame, by: Sequence[str], order: str | Column, values: Sequence[str],
-                   range_expr: Column, descending: bool = False, prefix: str = "cum_") -> DataFrame:
+                   range_expr: Column, descending: bool = False, prefix: str = "cum_",
+                   group_totals: bool = False) -> DataFrame:
     """Add ``prefix + v``: the inclusive running sum of each ``v`` along ``order`` within ``by``.
 
-    ``range_expr`` must never decrease as ``order`` rises. Rows tied on
-    ``order`` are summed in an arbitrary but fixed sequence, so callers pass
-    one row per distinct order value when ties must count together.
+    ``range_expr`` must never decrease as ``order`` rises and should never be
+    null (a non-nullable range lets both uses of the rows share one shuffle);
+    the ``by`` columns must not be null. Rows tied on ``order`` are summed in an
+    arbitrary but fixed sequence, so callers pass one row per distinct order
+    value when ties must count together. With ``group_totals`` each row also
+    gets ``total_v``, the sum of ``v`` over its whole group.
+
+    The per-range totals come from the same window partitioning as the
+    running sums, so the range summary reuses the rows' shuffle instead of
+    recomputing the input.
     """
     by = list(by)
     order_col = F.col(order) if isinstance(order, str) else order
     rows = points.withColumn("_range", range_expr)
     sort = order_col.desc() if descending else order_col.asc()
-    within = (Window.partitionBy(*by, "_range").orderBy(sort)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in values])
-    totals = rows.groupBy(*by, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    part = Window.partitionBy(*by, "_range")
+    within = part.orderBy(sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in values],
+                       *[F.sum(v).over(part).alias(f"_t_{v}") for v in values])
+    totals = rows.groupBy(*by, "_range").agg(*[F.max(f"_t_{v}").alias(f"_t_{v}") for v in values])
     range_sort = F.col("_range").desc() if descending else F.col("_range").asc()
-    before = Window.partitionBy(*by).orderBy(range_sort).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_range", *[
-        F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values])
-    joined = _null_safe_join(rows, offsets, by + ["_range"], "_o_")
+    ordered = Window.partitionBy(*by).orderBy(range_sort)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    cols = [F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values]
+    if group_totals:
+        cols += [F.sum(f"_t_{v}").over(Window.partitionBy(*by)).alias(f"total_{v}") for v in values]
+    offsets = totals.select(*by, "_range", *cols)
+    joined = rows.join(offsets, on=by + ["_range"], how="inner")
     return joined.select(
-        *[c for c in points.columns],
+        *points.columns,
         *[(F.col(f"_in_{v}") + F.col(f"_off_{v}")).alias(prefix + v) for v in values],
+        *([F.col(f"total_{v}") for v in values] if group_totals else []),
     )
 
 

@@ -54,7 +54,7 @@ def split_stratified(df: DataFrame, label: str = "readmission_30", id_col: str =
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
     rows = df.withColumn("_digest", digest)
-    ranked = row_ranks(rows, [label], "_digest", F.substring("_digest", 1, 3), out="_rank")
+    ranked = row_ranks(rows, [label], "_digest", F.coalesce(F.substring("_digest", 1, 3), F.lit("")), out="_rank")
     quotas = stratified_quotas(df, label, test)
     joined = ranked.join(quotas, on=label, how="left")
     return joined.withColumn(out, F.col("_rank") >= F.col("_quota")).drop("_digest", "_rank", "_quota")

@@ -174,7 +174,7 @@ def stratified_folds(df: DataFrame, label: str = "label", id_col: str = "hadm_id
                      seed: int = 42, out: str = "fold") -> DataFrame:
     """Fold = position within the row's class (by seeded md5 digest) modulo ``folds``."""
     digest = F.md5(F.concat(F.lit(f"{seed}:fold:"), F.col(id_col).cast("string")))
-    ranked = row_ranks(df.withColumn("_digest", digest), [label], "_digest", F.substring("_digest", 1, 3), "_rank")
+    ranked = row_ranks(df.withColumn("_digest", digest), [label], "_digest", F.coalesce(F.substring("_digest", 1, 3), F.lit("")), "_rank")
     return ranked.withColumn(out, (F.col("_rank") % folds).cast("int")).drop("_digest", "_rank")
 
 
