@@ -12,8 +12,7 @@ Three presets share one evaluation path (``operators.evaluation``):
   regression, random forest and boosted trees compared by ROC-AUC.
 
 Every statistic is fitted on training rows only. Thresholds are tuned on the
-test rows, so the reported F1 is optimistic; pass a separate validation set
-to ``tune`` functions where that matters.
+test rows, so the reported F1 is optimistic.
 """
 
 from __future__ import annotations

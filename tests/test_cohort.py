@@ -74,7 +74,7 @@ def test_label_boundaries(spark):
     assert out["95"]["days_to_next_admit"] is None and out["95"]["readmission_30"] == 0
 
 
-def test_reference_label_example(spark):
+def test_four_stay_label_example(spark):
     rows = [("P1", "1", "2020-01-01 00:00:00", "2020-01-10 00:00:00"),
             ("P1", "2", "2020-01-20 00:00:00", "2020-01-25 00:00:00"),
             ("P2", "3", "2020-01-01 00:00:00", "2020-01-05 00:00:00"),
