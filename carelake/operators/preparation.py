@@ -92,11 +92,24 @@ def category_index(train: DataFrame, cols: Sequence[str] = GOLD_CATEGORICAL) ->
 
 
 def one_hot_slots(df: DataFrame, index: DataFrame, key: str = "hadm_id",
-                  cols: Sequence[str] = GOLD_CATEGORICAL) -> DataFrame:
-    """Per row and column: block size k and the hot slot (null for null or unseen values)."""
+                  cols: Sequence[str] = GOLD_CATEGORICAL, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Per row and column: block size k and the hot slot (null for null or unseen values).
+
+    A few values (one gender, one admission type) cover most rows, so a
+    shuffle join on (column, value) would pile them into single tasks. The
+    fitted index is written once and counted; when it holds at most
+    ``max_broadcast_rows`` entries it is broadcast, otherwise the join is left
+    to adaptive execution, which splits skewed partitions.
+    """
+    from carelake.operators.ranking import materialize
+
+    index = materialize(index)
+    small = index.count() <= max_broadcast_rows
     long = _long(df, cols, keep=[key])
     seen = index.where(F.col("value").isNotNull()).select("column_name", "value", F.col("index").alias("hot_slot"))
     sizes = index.where(F.col("value").isNull()).select("column_name", F.col("index").alias("size"))
+    if small:
+        seen, sizes = F.broadcast(seen), F.broadcast(sizes)
     slots = long.join(seen, on=["column_name", "value"], how="left").join(sizes, on="column_name", how="left")
     return slots.select(key, "column_name", "size", "hot_slot")
 

@@ -56,7 +56,9 @@ def split_stratified(df: DataFrame, label: str = "readmission_30", id_col: str =
     rows = df.withColumn("_digest", digest)
     ranked = row_ranks(rows, [label], "_digest", F.coalesce(F.substring("_digest", 1, 3), F.lit("")), out="_rank")
     quotas = stratified_quotas(df, label, test)
-    joined = ranked.join(quotas, on=label, how="left")
+    # One row per class: broadcasting it keeps the two label values from
+    # becoming two giant join tasks.
+    joined = ranked.join(F.broadcast(quotas), on=label, how="left")
     return joined.withColumn(out, F.col("_rank") >= F.col("_quota")).drop("_digest", "_rank", "_quota")
 
 
@@ -69,7 +71,7 @@ def with_class_weights(df: DataFrame, label: str = "readmission_30", out: str =
     everything = Window.partitionBy()
     weights = counts.select(label, (F.sum("_nc").over(everything)
                                     / (F.count(F.lit(1)).over(everything) * F.col("_nc"))).alias(out))
-    return df.join(weights, on=label, how="left")
+    return df.join(F.broadcast(weights), on=label, how="left")
 
 
 def split_sizes(df: DataFrame, split_col: str = "is_train") -> DataFrame:
