@@ -149,3 +149,47 @@ SELECT model_name, count(*) AS rows,
        avg(CASE WHEN (CASE WHEN score >= 0.5 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM model_scores WHERE score IS NOT NULL GROUP BY model_name
 """
+
+EVALUATION_BY_MODEL_VERSION_SQL = """
+WITH s AS (SELECT model_name, model_version, score, label FROM model_scores WHERE score IS NOT NULL),
+grid AS (SELECT DISTINCT model_name, model_version, CAST(i AS DOUBLE) / 100 AS threshold FROM s, range(5, 96) r(i)),
+counts AS (
+  SELECT g.model_name, g.model_version, g.threshold,
+         count(*) FILTER (WHERE s.score >= g.threshold AND s.label = 1) AS tp,
+         count(*) FILTER (WHERE s.score >= g.threshold AND s.label <> 1) AS fp,
+         count(*) FILTER (WHERE s.score < g.threshold AND s.label = 1) AS fn,
+         count(*) FILTER (WHERE s.score < g.threshold AND s.label <> 1) AS tn
+  FROM grid g JOIN s ON g.model_name = s.model_name AND g.model_version = s.model_version
+  GROUP BY g.model_name, g.model_version, g.threshold
+), sweep AS (
+  SELECT *, CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1 FROM counts
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name, model_version ORDER BY f1 DESC, threshold) AS rn,
+           max(f1) OVER (PARTITION BY model_name, model_version) AS top FROM sweep)
+  WHERE (top > 0 AND rn = 1) OR (top = 0 AND threshold = 0.5)
+), pts AS (
+  SELECT model_name, model_version, score, count(*) FILTER (WHERE label = 1) AS pos,
+         count(*) FILTER (WHERE label <> 1) AS neg
+  FROM s GROUP BY model_name, model_version, score
+), cum AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp
+  FROM pts WINDOW w AS (PARTITION BY model_name, model_version ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
+), areas AS (
+  SELECT model_name, model_version, sum(pos) AS p, sum(neg) AS n,
+         sum(neg * (2 * tp - pos)) AS roc_sum,
+         sum(pos * tp / (tp + fp)) AS ap_sum,
+         sum(pos * (tp / (tp + fp) + CASE WHEN (tp - pos) + (fp - neg) > 0
+                                          THEN (tp - pos) / ((tp - pos) + (fp - neg)) ELSE tp / (tp + fp) END) / 2) AS pr_sum
+  FROM cum GROUP BY model_name, model_version
+)
+SELECT b.model_name, b.model_version, CAST(a.p + a.n AS BIGINT) AS rows, b.threshold,
+       (b.tp + b.tn) / (b.tp + b.fp + b.tn + b.fn) AS accuracy,
+       CASE WHEN b.tp + b.fp = 0 THEN 0.0 ELSE b.tp / (b.tp + b.fp) END AS precision,
+       CASE WHEN b.tp + b.fn = 0 THEN 0.0 ELSE b.tp / (b.tp + b.fn) END AS recall,
+       b.f1,
+       CASE WHEN a.p > 0 AND a.n > 0 THEN a.roc_sum / (2.0 * a.p * a.n) END AS roc_auc,
+       CASE WHEN a.p > 0 THEN a.pr_sum / a.p END AS pr_auc,
+       CASE WHEN a.p > 0 THEN a.ap_sum / a.p END AS average_precision
+FROM best b JOIN areas a ON b.model_name = a.model_name AND b.model_version = a.model_version
+"""

@@ -91,3 +91,10 @@ SELECT CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' AND json_type
        count(*) AS count
 FROM admission_events GROUP BY 1
 """
+
+# One micro-batch over the whole table drops no row, so the stream equals the batch rates.
+REQUEST_RATE_STREAM_SQL = """
+WITH d AS (SELECT DISTINCT * FROM request_log),
+w AS (SELECT date_trunc('minute', ts) - k * INTERVAL 1 MINUTE AS window_start, * FROM d, range(0, 5) r(k))
+SELECT window_start, endpoint, count(*) AS requests, count(*) / 300.0 AS rate FROM w GROUP BY window_start, endpoint
+"""
