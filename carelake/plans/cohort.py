@@ -109,6 +109,13 @@ def readmission_rate_by_admission_type(spark: SparkSession, source_dir: str) ->
     return rate_by(gold_from_sources(spark, source_dir))
 
 
+def readmission_rate_by_age_band(spark: SparkSession, source_dir: str, width: int = 10) -> DataFrame:
+    """Admissions, readmissions and rate per age band [b, b + width) over the gold cohort."""
+    gold = gold_from_sources(spark, source_dir)
+    banded = gold.withColumn("age_band", (F.floor(F.col("age") / width) * width).cast("int"))
+    return rate_by(banded, "age_band")
+
+
 def class_balance(gold: DataFrame, label: str = LABEL) -> DataFrame:
     """Negatives, positives and negatives / positives (1.0 without positives)."""
     agg = gold.agg(F.count_if(F.col(label) == 0).alias("negatives"),
@@ -197,6 +204,12 @@ SELECT admission_type, count(*) AS admissions, CAST(sum(readmission_30) AS BIGIN
 FROM gold GROUP BY admission_type
 """
 
+READMISSION_RATE_BY_AGE_BAND_SQL = GOLD_SQL + """
+SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, count(*) AS admissions,
+       CAST(sum(readmission_30) AS BIGINT) AS readmissions, sum(readmission_30) / count(*) AS rate
+FROM gold GROUP BY 1
+"""
+
 CLASS_BALANCE_SQL = GOLD_SQL + """
 SELECT CAST(count(*) FILTER (WHERE readmission_30 = 0) AS BIGINT) AS negatives,
        CAST(count(*) FILTER (WHERE readmission_30 = 1) AS BIGINT) AS positives,

@@ -23,6 +23,7 @@ CASES = [
     (q.lab_count, q.LAB_COUNT_SQL),
     (q.readmission_rate_by_admission_type, q.READMISSION_RATE_BY_TYPE_SQL),
     (q.gold_class_balance, q.CLASS_BALANCE_SQL),
+    (q.readmission_rate_by_age_band, q.READMISSION_RATE_BY_AGE_BAND_SQL),
 ]
 
 
