@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import cohort as co
 from carelake.operators import features as fe
-from carelake.plans.gold import gold_from_sources, run_gold, typed_sources
+from carelake.plans.gold import gold_from_sources, typed_sources
 from carelake.sources import tables
 from carelake.specs import FEATURE_SPECS, LABEL
 

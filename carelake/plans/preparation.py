@@ -14,7 +14,7 @@ from carelake.operators import preparation as prep
 from carelake.operators import splits
 from carelake.plans.gold import gold_from_sources
 from carelake.sources.workspace import ensure_checkpoint_dir
-from carelake.specs import GOLD_CATEGORICAL, GOLD_NUMERIC, LABEL
+from carelake.specs import GOLD_NUMERIC, LABEL
 
 
 def materialized_gold(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from carelake.operators import preparation as prep
-from carelake.operators.evaluation import curve_areas
 from carelake.operators.models import Bundle
 from carelake.operators.scoring import parse_requests, score_requests
 from carelake.plans import training as tr

@@ -1,7 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import events as evt
@@ -103,3 +102,22 @@ def test_export_round_trips_as_json(spark, odd_dir):
 
 def test_export_allowlist(spark, odd_dir):
     assert_same(streams.export_allowlist(spark, odd_dir), duck(odd_dir, streams.EXPORT_ALLOWLIST_SQL))
+
+
+def test_scoring_stream_equals_batch(spark, small_dir, tmp_path):
+    from carelake.operators.scoring import score_requests
+    from carelake.plans.preparation import materialized_gold
+    from carelake.plans.training import train_grouped
+
+    bundle = train_grouped(materialized_gold(spark, small_dir), forest_trees=5).winning_bundle
+    src = os.path.join(small_dir, "score_requests.parquet")
+    staged = str(tmp_path / "requests")
+    _split_into_files(src, staged, 3, "request_id")
+    root = fresh_path(spark, "scoring")
+    stream = topics.read_events(spark, "parquet", schema=spark.read.parquet(src).schema,
+                                max_files_per_trigger=1, path=staged)
+    jobs.run_until_drained(jobs.start_request_scoring(stream, bundle, f"{root}/sink", f"{root}/ck"), 300)
+    streamed = spark.read.parquet(f"{root}/sink")
+    batch = score_requests(spark.read.parquet(src), bundle).select(*streamed.columns)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
