@@ -65,12 +65,13 @@ def _grid_text(grid: tuple[int, int]) -> str:
     return f"{grid[0] / 100:.2f}:{grid[1] / 100:.2f}:0.01"
 
 
-def _winner(rows: list[dict], metric: str, order: Sequence[str]) -> str | None:
+def _winner(rows: list[dict], metric: str, order: Sequence[str], require_positive: bool = False) -> str | None:
+    """Highest ``metric``, earlier in ``order`` on ties; with ``require_positive`` none when all are 0."""
     rank = {m: i for i, m in enumerate(order)}
     best = None
     for r in sorted(rows, key=lambda r: rank.get(r["model_name"], len(order))):
         v = r.get(metric) or 0.0
-        if v > 0 and (best is None or v > (best.get(metric) or 0.0)):
+        if (v > 0 or not require_positive) and (best is None or v > (best.get(metric) or 0.0)):
             best = r
     return best["model_name"] if best else None
 
@@ -197,13 +198,17 @@ def _positive_f1(model, held_out: DataFrame) -> float:
 
 
 def tune_boosted(train: DataFrame, grid: dict = BOOSTED_GRID, folds: int = 3, seed: int = 42,
-                 parallelism: int = 24):
+                 parallelism: int = 24, prepare=None):
     """Grid search for boosted trees by mean positive-class F1 over stratified folds; refit the best.
 
-    Every (setting, fold) fit is an independent sequence of Spark jobs, so all
-    of them are submitted at once from a thread pool; the scheduler
-    interleaves their small jobs. Ties go to the earlier setting. Returns
-    (best model refitted on all of ``train``, list of (setting, mean F1)).
+    ``train`` holds ``label`` and either ``features`` or the raw columns that
+    ``prepare`` (a function fitting a feature pipeline on a DataFrame) turns
+    into ``features``; with ``prepare`` the preparation is fitted on each
+    fold's training part only, as in a pipeline search. Every (setting, fold)
+    fit is an independent sequence of Spark jobs, so all of them are
+    submitted at once from a thread pool; the scheduler interleaves their
+    small jobs. Ties go to the earlier setting. Returns (best model refitted
+    on all of ``train``, list of (setting, mean F1)).
     """
     from concurrent.futures import ThreadPoolExecutor
     from itertools import product
@@ -213,18 +218,30 @@ def tune_boosted(train: DataFrame, grid: dict = BOOSTED_GRID, folds: int = 3, se
     data = stratified_folds(train, folds=folds, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     rows = data.count()
     data = right_sized(data, rows)
+    parts = []
+    for k in range(folds):
+        fit_part, held_out = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
+        if prepare is not None:
+            model = prepare(fit_part)
+            fit_part, held_out = model.transform(fit_part), model.transform(held_out)
+        parts.append((fit_part.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK),
+                      held_out.select("label", "features")))
 
     def run(task):
-        setting, fold = task
-        model = estimator("boosted", seed=seed, **setting).fit(data.where(F.col("fold") != fold))
-        return _positive_f1(model, data.where(F.col("fold") == fold))
+        setting, k = task
+        fit_part, held_out = parts[k]
+        model = estimator("boosted", seed=seed, **setting).fit(fit_part)
+        return _positive_f1(model, held_out)
 
     tasks = [(s, k) for s in settings for k in range(folds)]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
         scores = list(pool.map(run, tasks))
     means = [sum(scores[i * folds:(i + 1) * folds]) / folds for i in range(len(settings))]
     best = max(range(len(settings)), key=lambda i: (means[i], -i))
-    model = estimator("boosted", seed=seed, **settings[best]).fit(data)
+    full = prepare(data).transform(data) if prepare is not None else data
+    model = estimator("boosted", seed=seed, **settings[best]).fit(full.select("label", "features"))
+    for fit_part, _ in parts:
+        fit_part.unpersist()
     data.unpersist()
     return model, list(zip(settings, means))
 
@@ -258,7 +275,7 @@ def train_balanced(gold: DataFrame, bundle_path: str | None = None, runs_path: s
         heads[name] = PipelineModel(stages=[est.fit(ptrain)])
         durations[name], params[name] = time.time() - start, explicit_params(est)
     start = time.time()
-    best, results = tune_boosted(ptrain.drop("weight"), boosted_grid)
+    best, results = tune_boosted(train, boosted_grid, prepare=lambda part: prep.fit_balanced_preparation(part, roles))
     heads["gradient_boosting"] = PipelineModel(stages=[best])
     durations["gradient_boosting"] = time.time() - start
     params["gradient_boosting"] = {**explicit_params(best), "search": "stratified_3_fold_f1"}
@@ -311,7 +328,7 @@ def train_numeric(gold: DataFrame, runs_path: str | None = None, experiment: str
     accuracy = {r["model_name"]: r["accuracy"] for r in ev.prediction_accuracy(scored, ["model_name"]).collect()}
     board = [{"model_name": n, "accuracy": accuracy.get(n), "roc_auc": areas.get(n),
               "train_rows": sizes["train"], "test_rows": sizes["test"]} for n in NUMERIC_ORDER]
-    winner = _winner(board, "roc_auc", NUMERIC_ORDER)
+    winner = _winner(board, "roc_auc", NUMERIC_ORDER, require_positive=True)
     bundles = {n: Bundle(PipelineModel(stages=[assembler] + h.stages), 0.5, n) for n, h in heads.items()}
     _log(spark, runs_path, experiment, board, params, durations, {"split": "random", "threshold_grid": "none"})
     out = _finish(spark, board, NUMERIC_LEADERBOARD, bundles, winner, None)

@@ -102,3 +102,12 @@ def test_gaussian_nb_statistics_match_mllib(spark, planted):
 def test_numeric_preset_rejects_empty_input(spark, planted):
     with pytest.raises(prep.EmptyInputError):
         tr.train_numeric(planted.limit(0))
+
+
+def test_winner_rules():
+    from carelake.plans.training import _winner
+    zeros = [{"model_name": "random_forest", "f1": 0.0}, {"model_name": "logistic_regression", "f1": 0.0}]
+    assert _winner(zeros, "f1", ("logistic_regression", "random_forest")) == "logistic_regression"
+    assert _winner(zeros, "f1", ("logistic_regression", "random_forest"), require_positive=True) is None
+    tied = [{"model_name": "random_forest", "f1": 0.2}, {"model_name": "logistic_regression", "f1": 0.2}]
+    assert _winner(tied, "f1", ("logistic_regression", "random_forest")) == "logistic_regression"
