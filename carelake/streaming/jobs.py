@@ -61,15 +61,23 @@ def windowed_request_rates(log: DataFrame, lateness: str = "10 minutes", width_m
 
 def start_request_rates(log: DataFrame, sink: str, checkpoint: str, lateness: str = "10 minutes",
                         available_now: bool = True, interval: str | None = None,
-                        name: str | None = None) -> StreamingQuery:
-    """Emit changed windows each micro-batch (update mode) into a versioned sink.
-
-    Readers take each window's newest version (``sinks.latest_per_key``);
-    windows behind the watermark no longer change, and windows still open
-    when the input is drained carry their counts so far.
+                        name: str | None = None, final_only: bool = False) -> StreamingQuery:
+    """Windowed request rates into a durable sink.
+
+    By default changed windows are emitted each micro-batch (update mode)
+    into a versioned sink; readers take each window's newest version
+    (``sinks.latest_per_key``), so windows still open when the input drains
+    carry their counts so far. With ``final_only`` each window is appended to
+    a Parquet sink exactly once, after the watermark has passed its end and
+    it can no longer change; windows still open at the end are not emitted.
     """
-    writer = (windowed_request_rates(log, lateness).writeStream.outputMode("update")
-              .foreachBatch(versioned_writer(sink)).option("checkpointLocation", checkpoint))
+    rates = windowed_request_rates(log, lateness)
+    if final_only:
+        writer = (rates.writeStream.outputMode("append").format("parquet")
+                  .option("path", sink).option("checkpointLocation", checkpoint))
+    else:
+        writer = (rates.writeStream.outputMode("update")
+                  .foreachBatch(versioned_writer(sink)).option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, interval).start()

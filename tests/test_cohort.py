@@ -121,3 +121,16 @@ def test_missing_child_table_omits_columns(spark, small_dir):
     assert "avg_icu_los" not in cols and "icu_stay_count" not in cols and "lab_count" in cols
     with pytest.raises(KeyError):
         fe.build_features({"admissions": t["admissions"]})
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
+    want = {r["hadm_id"]: (r["days_to_next_admit"]) for r in q.days_to_next_admission(spark, sf_dir).collect()}
+    ages = {r["hadm_id"]: r["age"] for r in q.age_at_admission(spark, sf_dir).collect()}
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        got = {r["hadm_id"]: (r["days_to_next_admit"]) for r in q.days_to_next_admission(spark, sf_dir).collect()}
+        got_ages = {r["hadm_id"]: r["age"] for r in q.age_at_admission(spark, sf_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+    assert got == want and got_ages == ages

@@ -121,3 +121,24 @@ def test_scoring_stream_equals_batch(spark, small_dir, tmp_path):
     batch = score_requests(spark.read.parquet(src), bundle).select(*streamed.columns)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_final_only_windows_are_closed_and_exact(spark, sf_dir, tmp_path):
+    src = os.path.join(sf_dir, "request_log.parquet")
+    staged = str(tmp_path / "log")
+    _split_into_files(src, staged, 4, "ts")
+    schema = spark.read.parquet(src).schema
+    outs = {}
+    for final_only in (False, True):
+        root = fresh_path(spark, "rates")
+        stream = topics.read_events(spark, "parquet", schema=schema, max_files_per_trigger=1, path=staged)
+        query = jobs.start_request_rates(stream, f"{root}/sink", f"{root}/ck", final_only=final_only)
+        jobs.run_until_drained(query, 300)
+        if final_only:
+            rows = spark.read.parquet(f"{root}/sink").collect()
+        else:
+            rows = sinks.latest_per_key(spark, f"{root}/sink", ["window_start", "endpoint"], ["requests", "rate"]).collect()
+        outs[final_only] = {(r["window_start"], r["endpoint"]): r["requests"] for r in rows}
+    final, latest = outs[True], outs[False]
+    assert final and set(final) < set(latest)
+    assert all(latest[k] == v for k, v in final.items())
