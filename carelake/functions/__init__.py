@@ -4,7 +4,6 @@ from carelake.functions.columns import (
     as_column,
     calendar_days,
     epoch_micros,
-    grid_values,
     parse_float32,
     parse_time,
     ratio_or_zero,
@@ -14,6 +13,6 @@ from carelake.functions.columns import (
 from carelake.functions.hashing import group_bucket
 
 __all__ = [
-    "as_column", "calendar_days", "epoch_micros", "grid_values", "parse_float32",
+    "as_column", "calendar_days", "epoch_micros", "parse_float32",
     "parse_time", "ratio_or_zero", "utc_day", "whole_years", "group_bucket",
 ]

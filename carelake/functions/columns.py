@@ -82,7 +82,3 @@ def ratio_or_zero(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, or 0.0 when the divisor is zero or null."""
     return F.coalesce(F.try_divide(as_column(num).cast("double"), as_column(den).cast("double")), F.lit(0.0))
 
-
-def grid_values(first: int, last: int) -> Column:
-    """Array of the thresholds i/100 for i from ``first`` to ``last``."""
-    return F.transform(F.sequence(F.lit(first), F.lit(last)), lambda i: i.cast("double") / F.lit(100.0))

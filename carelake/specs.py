@@ -36,7 +36,6 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Gold table: fixed leading columns, then one group per optional child table.
 GOLD_KEY = "hadm_id"
-ENTITY_KEY = "subject_id"
 LABEL = "readmission_30"
 HORIZON_DAYS = 30
 AGE_RANGE = (0, 120)
