@@ -77,3 +77,27 @@ def test_sweep_and_auc_match_brute_force(spark, rows):
             assert sweep[(m, i / 100)] == _brute(s, y, i / 100)
         want = _brute_auc(s, y)
         assert (areas[m] is None) if want is None else areas[m] == pytest.approx(want, abs=1e-12)
+
+
+def test_hot_patient_next_admission_matches_plain_window(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from carelake.operators.cohort import with_next_event
+
+    # A placeholder patient owns a third of the admissions, spread over two years with tied times.
+    start = dt.datetime(2101, 1, 1)
+    rows = []
+    for i in range(3000):
+        subject = 9999 if i % 3 == 0 else 10000 + i % 400
+        when = start + dt.timedelta(hours=(i * 7919) % (24 * 730) // 6 * 6)
+        rows.append((subject, 100000 + i, when))
+    df = spark.createDataFrame(rows, "subject_id long, hadm_id long, admittime timestamp").repartition(8)
+    got = with_next_event(df)
+    plain = df.withColumn("want", F.lead("admittime").over(
+        Window.partitionBy("subject_id").orderBy("admittime", "hadm_id")))
+    joined = got.join(plain.select("hadm_id", "want"), "hadm_id")
+    assert joined.where(~F.col("next_admittime").eqNullSafe(F.col("want"))).count() == 0
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "[subject_id#" in plan and "_chunk#" in plan
