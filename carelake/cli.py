@@ -1,10 +1,10 @@
 """Command-line entry point for scheduled runs, e.g. with spark-submit.
 
-    spark-submit -m carelake.cli lake --source s3a://raw --root s3a://lake
-    spark-submit -m carelake.cli publish --root s3a://lake
-    spark-submit -m carelake.cli train --gold s3a://lake/gold/readmission_features --preset grouped \
+    spark-submit --py-files carelake.zip carelake/cli.py lake --source s3a://raw --root s3a://lake
+    spark-submit --py-files carelake.zip carelake/cli.py publish --root s3a://lake
+    spark-submit --py-files carelake.zip carelake/cli.py train --gold s3a://lake/gold/readmission_features --preset grouped \
         --bundle s3a://models/readmission --runs s3a://models/runs
-    spark-submit -m carelake.cli score --gold ... --bundle s3a://models/readmission --out s3a://scores/today
+    spark-submit --py-files carelake.zip carelake/cli.py score --gold ... --bundle s3a://models/readmission --out s3a://scores/today
 
 The session comes from the submitting environment; ``spark.checkpoint.dir``
 must name a folder every executor can reach.
