@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.llm import exact_dedup, token_counts
+from carelake.llm import exact_dedup, html_text, language, quality, simhash, token_counts
+
+GOOD_ENOUGH = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """Every fourth document by a checksum of its id; models never learn from these."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document each document's text repeats, and which copy stays."""
     return exact_dedup.mark_duplicates(_table(spark, folder, "documents"))
@@ -20,3 +28,29 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens and bytes of every document, and whether it exceeds the context length."""
     return token_counts.count_tokens(
         _table(spark, folder, "documents"), token_counts.tokenizer_definition())
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit_rules(docs, _table(spark, folder, "labels").where(~_held_out()))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate class of every document."""
+    return simhash.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_pages(_table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    found = language.identify_language(docs, language.language_dictionaries(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "certain")
