@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import exact_dedup, html_text, language, quality, simhash, token_counts
+from carelake.llm import (
+    credentials,
+    decontamination,
+    exact_dedup,
+    html_text,
+    language,
+    licences,
+    pieces,
+    quality,
+    simhash,
+    token_counts,
+)
 
 GOOD_ENOUGH = 0.7
 
@@ -19,6 +30,11 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.RuleEnsemble:
+    """Quality rules learned from the labelled documents that aren't held out."""
+    return quality.fit_rules(docs, labels.where(~_held_out()))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document each document's text repeats, and which copy stays."""
     return exact_dedup.mark_duplicates(_table(spark, folder, "documents"))
@@ -33,8 +49,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that aren't held out."""
     docs = _table(spark, folder, "documents")
-    model = quality.fit_rules(docs, _table(spark, folder, "labels").where(~_held_out()))
-    scored = quality.score_quality(docs, model)
+    scored = quality.score_quality(docs, quality_model(docs, _table(spark, folder, "labels")))
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= GOOD_ENOUGH).cast("int").alias("predicted"))
 
@@ -54,3 +69,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = language.identify_language(docs, language.language_dictionaries(docs.where(~_held_out())))
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "certain")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the SHA-256 of the text they decode to."""
+    model = pieces.model_content()
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"), model)
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+                          F.sha2(pieces.decode_pieces(encoded["pieces"], model, spark), 256).alias("decoded_sha256"))
+
+
+def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence statement in the documents, with its family."""
+    docs = _table(spark, folder, "documents")
+    return licences.find_licences(docs, licences.fit_licences(docs))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, word for word or with other values."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: how many of each certain kind, and where all of them are."""
+    found = credentials.find_credentials(_table(spark, folder, "documents"))
+    certain = F.filter("spans", lambda s: s["kind"] != credentials.ALIKE)
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", number(credentials.ASSIGN).alias("n_assign"), number(credentials.ACCESS).alias("n_access"),
+                        number(credentials.HEX).alias("n_hex"),
+                        F.sha2(credentials.span_text(certain), 256).alias("base_sha256"),
+                        credentials.span_text(F.col("spans")).alias("spans"))
