@@ -19,18 +19,19 @@ from carelake.specs import LATENCY_BOUNDS_MS
 SUCCESS = 200
 
 
-def distinct_requests(log: DataFrame, key: str = "request_id", ts: str = "ts",
+def distinct_requests(log: DataFrame, *columns: str, key: str = "request_id", ts: str = "ts",
                       where: Column | None = None) -> DataFrame:
-    """One row per request id, with ``ts`` as a UTC timestamp.
+    """``ts`` (as a UTC timestamp) and ``columns`` of each request, once per request id.
 
-    Rows sharing a request id are copies, so a row filter gives the same
-    result before or after removing copies; applying it first lets it reach
-    the scan and shrinks the shuffle.
+    Rows sharing a request id are copies, so distinct rows of the needed
+    columns are distinct requests, found by hashing alone. For the same reason
+    a row filter may go first, where it reaches the scan.
     """
     dtype = log.schema[ts].dataType
     if where is not None:
         log = log.where(where)
-    return log.dropDuplicates([key]).withColumn(ts, to_timestamp_column(ts, dtype))
+    wanted = dict.fromkeys([key, ts, *columns])
+    return log.select(*wanted).distinct().withColumn(ts, to_timestamp_column(ts, dtype))
 
 
 def _ts_micros(ts: str) -> Column:
@@ -72,7 +73,7 @@ def latency_summary(log: DataFrame, by: Sequence[str] = (), latency: str = "late
     (a null latency counts as 0); throughput is successes per elapsed second.
     """
     by = list(by)
-    rows = distinct_requests(log, ts=ts)
+    rows = distinct_requests(log, *by, status, latency, ts=ts)
     ok = F.col(status) == SUCCESS
     start = _ts_micros(ts)
     end = start.cast("double") + F.coalesce(F.col(latency), F.lit(0.0)) * 1000
@@ -96,30 +97,64 @@ def latency_summary(log: DataFrame, by: Sequence[str] = (), latency: str = "late
     )
 
 
-def _windows(ts: str, width_minutes: int, slide_minutes: int) -> Column:
-    return F.window(ts, f"{width_minutes} minutes", f"{slide_minutes} minutes").start
+def sliding_windows(ts: str = "ts", width_minutes: int = 5, slide_minutes: int = 1) -> Column:
+    return F.window(ts, f"{width_minutes} minutes", f"{slide_minutes} minutes")
 
 
-def request_rate(log: DataFrame, width_minutes: int = 5, slide_minutes: int = 1,
-                 by: Sequence[str] = ("endpoint",), ts: str = "ts") -> DataFrame:
-    """Requests and requests per second per sliding window and ``by`` group.
+def _counted(rows: DataFrame, window: Column, by: Sequence[str | Column], *aggregates: Column) -> DataFrame:
+    """Aggregates per window and group; rows are counted map-side, before the shuffle.
 
-    Each row is expanded into its windows and counted map-side, so only one
-    partial count per window and group is shuffled.
+    Serves tables and streams alike: a stream needs the whole window as its key.
     """
-    rows = distinct_requests(log, ts=ts)
-    return (rows.groupBy(_windows(ts, width_minutes, slide_minutes).alias("window_start"), *by)
-            .agg(F.count(F.lit(1)).alias("requests"))
-            .withColumn("rate", F.col("requests") / F.lit(float(width_minutes * 60))))
+    counts = rows.groupBy(window.alias("_w"), *by).agg(*aggregates)
+    return counts.select(F.col("_w.start").alias("window_start"), *[c for c in counts.columns if c != "_w"])
+
+
+def count_requests(rows: DataFrame, window: Column, by: Sequence[str] = ("endpoint",)) -> DataFrame:
+    return _counted(rows, window, by, F.count(F.lit(1)).alias("requests"))
+
+
+def sum_latencies(rows: DataFrame, window: Column, by: Sequence[str] = ("endpoint",),
+                  latency: str = "latency_ms") -> DataFrame:
+    return _counted(rows.where(F.col(latency).isNotNull()), window, by,
+                    F.count(F.lit(1)).alias("requests"), F.sum(latency).alias("total_ms"))
+
+
+def count_errors(rows: DataFrame, window: Column, status: str = "status") -> DataFrame:
+    """Replies per window and error status; everything else counts under null."""
+    error = F.when(F.col(status).between(400, 599), F.col(status)).cast("int").alias("status")
+    return _counted(rows, window, [error], F.count(F.lit(1)).alias("errors"))
+
+
+def as_rates(counts: DataFrame, width_minutes: int = 5) -> DataFrame:
+    return counts.withColumn("rate", F.col("requests") / F.lit(float(width_minutes * 60)))
+
+
+def as_means(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("mean_latency_ms", F.col("total_ms") / F.col("requests")).drop("total_ms")
+
+
+def as_error_rates(counts: DataFrame, width_minutes: int = 5) -> DataFrame:
+    """Error rows per window, or one zero row where a window has traffic but no error."""
+    any_error = F.max(F.col("status").isNotNull()).over(Window.partitionBy("window_start"))
+    kept = counts.withColumn("_any", any_error).where(F.col("status").isNotNull() | ~F.col("_any"))
+    errors = F.when(F.col("status").isNull(), F.lit(0)).otherwise(F.col("errors")).cast("bigint")
+    return kept.select("window_start", "status", errors.alias("errors"),
+                       (errors / F.lit(float(width_minutes * 60))).alias("rate"))
+
+
+def request_rate(log: DataFrame, width_minutes: int = 5, slide_minutes: int = 1,
+                 by: Sequence[str] = ("endpoint",), ts: str = "ts") -> DataFrame:
+    """Requests and requests per second per sliding window and ``by`` group."""
+    window = sliding_windows(ts, width_minutes, slide_minutes)
+    return as_rates(count_requests(distinct_requests(log, *by, ts=ts), window, by), width_minutes)
 
 
 def rolling_mean_latency(log: DataFrame, width_minutes: int = 5, slide_minutes: int = 1,
                          by: Sequence[str] = ("endpoint",), latency: str = "latency_ms", ts: str = "ts") -> DataFrame:
     """Mean latency of all requests with a latency, per sliding window and group."""
-    rows = distinct_requests(log, ts=ts, where=F.col(latency).isNotNull())
-    return (rows.groupBy(_windows(ts, width_minutes, slide_minutes).alias("window_start"), *by)
-            .agg(F.count(F.lit(1)).alias("requests"), F.sum(latency).alias("_sum"))
-            .select("window_start", *by, "requests", (F.col("_sum") / F.col("requests")).alias("mean_latency_ms")))
+    rows = distinct_requests(log, *by, latency, ts=ts, where=F.col(latency).isNotNull())
+    return as_means(sum_latencies(rows, sliding_windows(ts, width_minutes, slide_minutes), by, latency))
 
 
 def error_rate(log: DataFrame, width_minutes: int = 5, slide_minutes: int = 1,
@@ -129,23 +164,15 @@ def error_rate(log: DataFrame, width_minutes: int = 5, slide_minutes: int = 1,
     A window with traffic but no error gives one row with status null and
     rate 0; windows without traffic give nothing.
     """
-    rows = distinct_requests(log, ts=ts)
-    err = F.when(F.col(status).between(400, 599), F.col(status))
-    counts = (rows.groupBy(_windows(ts, width_minutes, slide_minutes).alias("window_start"), err.alias("status"))
-              .agg(F.count(F.lit(1)).alias("errors")))
-    any_error = F.max(F.col("status").isNotNull()).over(Window.partitionBy("window_start"))
-    flagged = counts.withColumn("_any", any_error)
-    kept = flagged.where(F.col("status").isNotNull() | ~F.col("_any"))
-    errors = F.when(F.col("status").isNull(), F.lit(0)).otherwise(F.col("errors")).cast("bigint")
-    return kept.select("window_start", F.col("status").cast("int").alias("status"), errors.alias("errors"),
-                       (errors / F.lit(float(width_minutes * 60))).alias("rate"))
+    rows = distinct_requests(log, status, ts=ts)
+    return as_error_rates(count_errors(rows, sliding_windows(ts, width_minutes, slide_minutes), status), width_minutes)
 
 
 def latency_histogram(log: DataFrame, bounds: Sequence[float] = LATENCY_BOUNDS_MS,
                       by: Sequence[str] = ("endpoint", "status"), latency: str = "latency_ms") -> DataFrame:
     """Cumulative counts of latencies at or below each bound, with sum and count, per group."""
     by = list(by)
-    rows = distinct_requests(log, where=F.col(latency).isNotNull())
+    rows = distinct_requests(log, *by, latency, where=F.col(latency).isNotNull())
     aggs = [F.count_if(F.col(latency) <= F.lit(float(b))).alias(f"_b{i}") for i, b in enumerate(bounds)]
     wide = rows.groupBy(*by).agg(*aggs, F.sum(latency).alias("sum_ms"), F.count(F.lit(1)).alias("count"))
     buckets = F.array(*[F.struct(F.lit(float(b)).alias("le_ms"), F.col(f"_b{i}").alias("bucket_count"))
@@ -161,16 +188,17 @@ def request_counters(log: DataFrame, as_of: str, by: str = "endpoint", status: s
     A request ends at ts + latency. Rows without a latency are left out.
     ``as_of`` is a UTC time as text.
     """
-    rows = distinct_requests(log, ts=ts, where=F.col(latency).isNotNull())
+    rows = distinct_requests(log, by, status, latency, ts=ts, where=F.col(latency).isNotNull())
     at = F.unix_micros(F.to_timestamp(F.concat(F.lit(as_of), F.lit("Z")), "yyyy-MM-dd HH:mm:ssX"))
     start = _ts_micros(ts)
     end = start.cast("double") + F.col(latency) * 1000
-    finished = (rows.groupBy(by, status).agg(F.count_if(end <= at).alias("value"))
-                .where(F.col("value") > 0)
-                .select(F.lit("finished").alias("metric"), by, F.col(status).cast("int").alias("status"), "value"))
-    in_flight = (rows.groupBy(by).agg(F.count_if((start <= at) & (end > at)).alias("value"))
-                 .select(F.lit("in_flight").alias("metric"), by, F.lit(None).cast("int").alias("status"), "value"))
-    return finished.unionByName(in_flight)
+    done = F.struct(F.lit("finished").alias("metric"), F.col(status).cast("int").alias("status"), (end <= at).alias("hit"))
+    open_ = F.struct(F.lit("in_flight").alias("metric"), F.lit(None).cast("int").alias("status"),
+                     ((start <= at) & (end > at)).alias("hit"))
+    return (rows.select(by, F.explode(F.array(done, open_)).alias("_m")).groupBy("_m.metric", by, "_m.status")
+            .agg(F.count_if("_m.hit").alias("value"))
+            .where((F.col("value") > 0) | (F.col("metric") == "in_flight"))
+            .select("metric", by, "status", "value"))
 
 
 def latency_quantile_approx(log: DataFrame, q: float = 0.95, by: Sequence[str] = ("endpoint",),
@@ -179,6 +207,6 @@ def latency_quantile_approx(log: DataFrame, q: float = 0.95, by: Sequence[str] =
 
     The rank error is at most n / accuracy, well inside 0.01 n.
     """
-    rows = distinct_requests(log, where=(F.col(status) == SUCCESS) & F.col(latency).isNotNull())
+    rows = distinct_requests(log, *by, latency, where=(F.col(status) == SUCCESS) & F.col(latency).isNotNull())
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
                                  F.percentile_approx(latency, q, accuracy).alias("p95_ms"))

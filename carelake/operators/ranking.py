@@ -32,7 +32,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def running_totals(points: DataFrame, by: Sequence[str], order: str | Column, values: Sequence[str],
                    range_expr: Column, descending: bool = False, prefix: str = "cum_",
-                   group_totals: bool = False) -> DataFrame:
+                   group_totals: bool = False, highest: Sequence[str] = ()) -> DataFrame:
     """Add ``prefix + v``: the inclusive running sum of each ``v`` along ``order`` within ``by``.
 
     ``range_expr`` must never decrease as ``order`` rises and should never be
@@ -40,7 +40,8 @@ def running_totals(points: DataFrame, by: Sequence[str], order: str | Column, va
     the ``by`` columns must not be null. Rows tied on ``order`` are summed in an
     arbitrary but fixed sequence, so callers pass one row per distinct order
     value when ties must count together. With ``group_totals`` each row also
-    gets ``total_v``, the sum of ``v`` over its whole group.
+    gets ``total_v``, the sum of ``v`` over its whole group. Each column of
+    ``highest`` adds ``top_v``, its running maximum.
 
     The per-range totals come from the same window partitioning as the
     running sums, so the range summary reuses the rows' shuffle instead of
@@ -53,12 +54,15 @@ def running_totals(points: DataFrame, by: Sequence[str], order: str | Column, va
     part = Window.partitionBy(*by, "_range")
     within = part.orderBy(sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in values],
-                       *[F.sum(v).over(part).alias(f"_t_{v}") for v in values])
-    totals = rows.groupBy(*by, "_range").agg(*[F.max(f"_t_{v}").alias(f"_t_{v}") for v in values])
+                       *[F.sum(v).over(part).alias(f"_t_{v}") for v in values],
+                       *[F.max(v).over(within).alias(f"_up_{v}") for v in highest])
+    totals = rows.groupBy(*by, "_range").agg(*[F.max(f"_t_{v}").alias(f"_t_{v}") for v in values],
+                                             *[F.max(f"_up_{v}").alias(f"_h_{v}") for v in highest])
     range_sort = F.col("_range").desc() if descending else F.col("_range").asc()
     ordered = Window.partitionBy(*by).orderBy(range_sort)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     cols = [F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values]
+    cols += [F.max(f"_h_{v}").over(before).alias(f"_top_{v}") for v in highest]
     if group_totals:
         cols += [F.sum(f"_t_{v}").over(Window.partitionBy(*by)).alias(f"total_{v}") for v in values]
     offsets = totals.select(*by, "_range", *cols)
@@ -67,6 +71,7 @@ def running_totals(points: DataFrame, by: Sequence[str], order: str | Column, va
         *points.columns,
         *[(F.col(f"_in_{v}") + F.col(f"_off_{v}")).alias(prefix + v) for v in values],
         *([F.col(f"total_{v}") for v in values] if group_totals else []),
+        *[F.greatest(f"_up_{v}", f"_top_{v}").alias(f"top_{v}") for v in highest],
     )
 
 

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import events as evt
+from carelake.operators import monitoring as mo
 from carelake.operators.models import Bundle
 from carelake.operators.scoring import score_requests
 from carelake.plans.preparation import materialized_gold
 from carelake.plans.training import train_grouped
-from carelake.sources import tables, topics
+from carelake.sources import layers, tables, topics
 from carelake.sources.workspace import fresh_path
 from carelake.streaming import jobs, sinks
 
-STREAM_TIMEOUT_S = 600
-
 
 def export_allowlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine allow-listed admission columns of the 100 admissions with the smallest id."""
@@ -47,17 +46,41 @@ def admission_type_running_counts(spark: SparkSession, source_dir: str) -> DataF
     root = fresh_path(spark, "running-counts")
     stream = _table_stream(spark, source_dir, "admission_events")
     query = jobs.start_running_counts(stream, f"{root}/sink", f"{root}/checkpoint", console=True)
-    jobs.run_until_drained(query, STREAM_TIMEOUT_S)
+    jobs.run_until_drained(query)
     return sinks.latest_batch(spark, f"{root}/sink")
 
 
+def _window_stream(spark: SparkSession, source_dir: str, name: str, count, columns) -> DataFrame:
+    """Counts per window from the request log read as a stream, open windows included."""
+    root = fresh_path(spark, name)
+    query = jobs.start_windows(_table_stream(spark, source_dir, "request_log"), count, f"{root}/sink", f"{root}/checkpoint")
+    jobs.run_until_drained(query)
+    log = tables.read_table(spark, source_dir, "request_log")
+    return jobs.with_open_windows(f"{root}/sink", log, count, columns)
+
+
 def request_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests per second per endpoint and sliding window, from a stream with a 10-minute lateness bound."""
-    root = fresh_path(spark, "request-rates")
-    stream = _table_stream(spark, source_dir, "request_log")
-    query = jobs.start_request_rates(stream, f"{root}/sink", f"{root}/checkpoint")
-    jobs.run_until_drained(query, STREAM_TIMEOUT_S)
-    return sinks.latest_per_key(spark, f"{root}/sink", ["window_start", "endpoint"], ["requests", "rate"])
+    return mo.as_rates(_window_stream(spark, source_dir, "request-rates", mo.count_requests, ["endpoint"]))
+
+
+def rolling_mean_latency_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean latency per endpoint and sliding window, from the same kind of stream."""
+    return mo.as_means(_window_stream(spark, source_dir, "latencies", mo.sum_latencies, ["endpoint", "latency_ms"]))
+
+
+def error_rate_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error replies per second by status and sliding window, from the same kind of stream."""
+    return mo.as_error_rates(_window_stream(spark, source_dir, "errors", mo.count_errors, ["status"]))
+
+
+def admission_topic_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the lake's admissions up to date with the topic and read them back."""
+    root = fresh_path(spark, "admission-ingest")
+    query = jobs.start_admission_ingest(_table_stream(spark, source_dir, "admission_events"), root, f"{root}/checkpoint")
+    jobs.run_until_drained(query)
+    layers.write_layer(jobs.newest_admissions(spark.read.parquet(f"{root}/changes")), f"{root}/admissions", mode="replace")
+    return spark.read.parquet(f"{root}/admissions")
 
 
 def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +90,7 @@ def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     bundle = Bundle.load(spark, f"{root}/bundle")
     stream = _table_stream(spark, source_dir, "score_requests")
     query = jobs.start_request_scoring(stream, bundle, f"{root}/sink", f"{root}/checkpoint")
-    jobs.run_until_drained(query, STREAM_TIMEOUT_S)
+    jobs.run_until_drained(query)
     return spark.read.parquet(f"{root}/sink")
 
 

@@ -43,3 +43,9 @@ def list_names(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
             continue
         out.append((name, st.getPath().toString()))
     return sorted(out)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a dataset that the calling job wrote itself in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -1,4 +1,4 @@
-"""The three streaming jobs.
+"""The streaming jobs.
 
 Each ``start_*`` function wires source, transformation, checkpoint and sink
 and returns the running query; ``run_until_drained`` runs a query over all
@@ -7,15 +7,26 @@ input available now and stops, which is how a scheduled job uses them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.functions.columns import to_timestamp_column
 from carelake.operators.events import decode_events
 from carelake.operators.models import Bundle
+from carelake.operators.monitoring import distinct_requests, sliding_windows
 from carelake.operators.scoring import score_requests
+from carelake.specs import EXPORT_COLUMNS
 from carelake.streaming.sinks import versioned_writer
 
+LATENESS = "10 minutes"
+
+
+class UndrainedStreamError(TimeoutError):
+    """A stream was stopped before it had read all its input."""
+
 
 def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "10 seconds")
@@ -43,46 +54,79 @@ def start_running_counts(events: DataFrame, sink: str, checkpoint: str, by: str
     return _trigger(writer, available_now, interval).start()
 
 
-def windowed_request_rates(log: DataFrame, lateness: str = "10 minutes", width_minutes: int = 5,
-                           slide_minutes: int = 1, key: str = "request_id", ts: str = "ts",
-                           by: str = "endpoint") -> DataFrame:
-    """Requests per sliding window and endpoint with a lateness bound on event time.
+def distinct_request_stream(log: DataFrame, lateness: str = LATENESS, key: str = "request_id",
+                            ts: str = "ts") -> DataFrame:
+    """The request log as a stream of distinct requests, with ``ts`` in UTC.
 
-    Copies of a request are dropped within the lateness bound, and state for
-    windows older than the bound is discarded.
+    Copies are dropped within the lateness bound, after which their state goes.
     """
-    rows = log.withColumn(ts, F.col(ts).cast("timestamp")).withWatermark(ts, lateness)
-    rows = rows.dropDuplicatesWithinWatermark([key])
-    window = F.window(ts, f"{width_minutes} minutes", f"{slide_minutes} minutes")
-    counts = rows.groupBy(window.alias("_w"), by).agg(F.count(F.lit(1)).alias("requests"))
-    return counts.select(F.col("_w.start").alias("window_start"), by, "requests",
-                         (F.col("requests") / F.lit(float(width_minutes * 60))).alias("rate"))
-
-
-def start_request_rates(log: DataFrame, sink: str, checkpoint: str, lateness: str = "10 minutes",
-                        available_now: bool = True, interval: str | None = None,
-                        name: str | None = None, final_only: bool = False) -> StreamingQuery:
-    """Windowed request rates into a durable sink.
-
-    By default changed windows are emitted each micro-batch (update mode)
-    into a versioned sink; readers take each window's newest version
-    (``sinks.latest_per_key``), so windows still open when the input drains
-    carry their counts so far. With ``final_only`` each window is appended to
-    a Parquet sink exactly once, after the watermark has passed its end and
-    it can no longer change; windows still open at the end are not emitted.
+    rows = log.withColumn(ts, to_timestamp_column(ts, log.schema[ts].dataType)).withWatermark(ts, lateness)
+    return rows.dropDuplicatesWithinWatermark([key])
+
+
+def start_windows(log: DataFrame, count: Callable[[DataFrame, Column], DataFrame], sink: str, checkpoint: str,
+                  lateness: str = LATENESS, available_now: bool = True, interval: str | None = None,
+                  name: str | None = None) -> StreamingQuery:
+    """Append each window's ``count`` to a Parquet sink, once, when it can no longer change.
+
+    ``count`` aggregates distinct requests per window, as the batch report does
+    (``operators.monitoring``). Windows that are still open when the input ends stay
+    in the state; ``with_open_windows`` adds them for a report.
     """
-    rates = windowed_request_rates(log, lateness)
-    if final_only:
-        writer = (rates.writeStream.outputMode("append").format("parquet")
-                  .option("path", sink).option("checkpointLocation", checkpoint))
-    else:
-        writer = (rates.writeStream.outputMode("update")
-                  .foreachBatch(versioned_writer(sink)).option("checkpointLocation", checkpoint))
+    counts = count(distinct_request_stream(log, lateness), sliding_windows())
+    writer = (counts.writeStream.outputMode("append").format("parquet")
+              .option("path", sink).option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, available_now, interval).start()
 
 
+def with_open_windows(sink: str, log: DataFrame, count: Callable[[DataFrame, Column], DataFrame],
+                      columns: Sequence[str], ts: str = "ts") -> DataFrame:
+    """The closed windows in ``sink`` plus those still open, counted from the end of ``log``.
+
+    Windows close in order, so the open ones start after the last closed one, and
+    only rows after that moment are read.
+    """
+    time = to_timestamp_column(ts, log.schema[ts].dataType)
+    everything = count(distinct_requests(log, *columns, ts=ts), sliding_windows(ts))
+    closed = log.sparkSession.read.schema(everything.schema).parquet(sink)
+    last = closed.agg(F.max(F.unix_micros("window_start"))).first()[0]
+    if last is None:
+        return everything
+    after = F.timestamp_micros(F.lit(last))
+    tail = count(distinct_requests(log.where(time > after), *columns, ts=ts), sliding_windows(ts))
+    return closed.unionByName(tail.where(F.col("window_start") > after))
+
+
+def start_admission_ingest(events: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+                           interval: str | None = None) -> StreamingQuery:
+    """Sort messages into ``<root>/changes`` and ``<root>/quarantine``, batch by batch.
+
+    A message is usable when it names an admission. Each batch keeps the newest
+    message per admission; ``current_admissions`` merges the batches. Rewriting a
+    batch after a failure replaces exactly its own folders.
+    """
+    changes, quarantine = versioned_writer(f"{root}/changes"), versioned_writer(f"{root}/quarantine")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_events(batch, fields=EXPORT_COLUMNS, keep=("event_offset", "value")).persist()
+        changes(newest_admissions(decoded.where("hadm_id IS NOT NULL").drop("value")), batch_id)
+        quarantine(decoded.where("hadm_id IS NULL").select("event_offset", "value"), batch_id)
+        decoded.unpersist()
+
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def newest_admissions(messages: DataFrame) -> DataFrame:
+    """The fields of the message with the highest offset, per admission."""
+    fields = [c for c in EXPORT_COLUMNS if c != "hadm_id"]
+    newest = messages.groupBy("hadm_id").agg(
+        F.max_by(F.struct(*fields), "event_offset").alias("_m"), F.max("event_offset").alias("event_offset"))
+    return newest.select("hadm_id", "_m.*", "event_offset")
+
+
 def start_request_scoring(requests: DataFrame, bundle: Bundle, sink: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None,
                           name: str | None = None) -> StreamingQuery:
@@ -100,7 +144,14 @@ def start_request_scoring(requests: DataFrame, bundle: Bundle, sink: str, checkp
 
 
 def run_until_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for an available-now query to finish; stop it after ``timeout_s`` seconds."""
-    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if finished is False:
+    """Wait until an available-now query has read all its input.
+
+    A query that needs more than ``timeout_s`` seconds is stopped and reported as
+    an error, since its sink is incomplete; starting it again with the same
+    checkpoint resumes where it stopped.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise UndrainedStreamError(f"stream not drained after {timeout_s} s; restart it with its checkpoint to resume")

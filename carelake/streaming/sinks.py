@@ -10,12 +10,13 @@ def versioned_writer(path: str, console: bool = False):
     """foreachBatch function writing each micro-batch to ``<path>/batch_id=N``.
 
     Rewriting a batch after a failure replaces exactly that batch's folder, so
-    the sink is idempotent. With ``console`` the batch is also printed.
+    the sink is idempotent. With ``console`` the whole batch is also printed,
+    which suits results with few rows.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if console:
             batch = batch.persist()
-            batch.show(50, truncate=False)
+            batch.show(batch.count(), truncate=False)
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         if console:
             batch.unpersist()
@@ -27,10 +28,3 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     versions = spark.read.parquet(path)
     newest = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == newest).drop("batch_id")
-
-
-def latest_per_key(spark: SparkSession, path: str, keys, values) -> DataFrame:
-    """For update-mode results: each key's values from the newest batch that changed it."""
-    versions = spark.read.parquet(path)
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

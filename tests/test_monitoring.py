@@ -52,7 +52,7 @@ def test_p95_approx_is_within_rank_bounds(spark, sf_dir):
     import numpy as np
     log = q._log(spark, sf_dir)
     approx = {r["endpoint"]: r for r in q.latency_p95_approx(spark, sf_dir).collect()}
-    exact = mo.distinct_requests(log).where("status = 200 AND latency_ms IS NOT NULL").toPandas()
+    exact = mo.distinct_requests(log, "endpoint", "status", "latency_ms").where("status = 200 AND latency_ms IS NOT NULL").toPandas()
     for ep, g in exact.groupby("endpoint"):
         vals = np.sort(g["latency_ms"].to_numpy())
         assert approx[ep]["n"] == len(vals)
