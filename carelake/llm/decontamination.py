@@ -13,7 +13,7 @@ hashes, drops nearly all other windows before the join.
 from __future__ import annotations
 
 import re
-import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,69 +26,156 @@ WINDOW_WORDS = 5
 LEAST_COVERED = 0.8
 LEAST_LITERALS = 3
 LEAST_CONSISTENT = 0.8
-REMEMBERED_WORDS = 1_000_000
 
-_NUMBER = re.compile(r"[-+$€£#]?\d[\d.,:/]*(?:%|st|nd|rd|th|[a-z]{1,4}[²³]?)?", re.I)
 # Units of length, mass, volume, time, temperature, speed, data and money.
-UNITS = frozenset("""
+UNITS = """
 mm cm m km in inch inches ft foot feet yd yard yards mile miles metre metres meter meters kilometre kilometres
 kilometer kilometers centimetre centimetres centimeter centimeters mg g kg gram grams kilogram kilograms lb lbs pound
 pounds oz ounce ounces ton tons tonne tonnes ml l litre litres liter liters gallon gallons s sec second seconds min
-minute minutes h hour hours day days week weeks month months year years °c °f degree degrees celsius fahrenheit kmh mph
+minute minutes h hour hours day days week weeks month months year years c f degree degrees celsius fahrenheit kmh mph
 kb mb gb tb percent cent cents dollar dollars euro euros usd eur
-""".split())
+"""
 
-# The low bits of a word's code say what the word is; the rest is a hash of its letters.
-_ENDS_SENTENCE, _CAPITAL, _IS_NUMBER, _MAY_BE_UNIT = np.uint64(1), np.uint64(2), np.uint64(4), np.uint64(8)
-_LITERAL = np.uint64(0xFFFFFFFFFFFFFFF0)
 _NAME_SLOT, _NUMBER_SLOT, _UNIT_SLOT = np.uint64(0x4E), np.uint64(0x2D), np.uint64(0x55)
 _FACTOR = 0x9E3779B97F4A7C15
 _BUCKET_BITS, _BUCKETS = 32768, 256
+_SEGMENT = 1 << 19
+_SPACE = re.compile(r"\s")
+_EDGES = re.compile(r"^\W+|\W+$")
 
 
-class _WordCodes(dict):
-    """Word to code, computed when first asked for."""
+def _byte_set(characters: bytes) -> np.ndarray:
+    out = np.zeros(256, bool)
+    out[list(characters)] = True
+    return out
 
-    def __missing__(self, word: str) -> int:
-        from xxhash import xxh64_intdigest
 
-        bare = word.strip(string.punctuation + "“”‘’«»…")
-        low = bare.lower()
-        code = xxh64_intdigest(low.encode("utf-8", "replace")) & int(_LITERAL)
-        code |= word.rstrip("\"')]”’»")[-1:] in (".", "!", "?", ":", "") and 1
-        code |= 2 * (len(bare) > 1 and bare[0].isupper() and not bare.isupper())
-        code |= 4 * bool(_NUMBER.fullmatch(bare)) | 8 * (low in UNITS)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = code
-        return code
+_BLANK = np.arange(256) <= 32
+_LETTERS = _byte_set(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") | (np.arange(256) > 127)
+_DIGITS, _STOPS, _CLOSERS = _byte_set(b"0123456789"), _byte_set(b".!?:"), _byte_set(b"\"')]")
+_POWERS = np.cumprod(np.full(4096, _FACTOR, np.uint64))
 
 
-_CODES = _WordCodes()
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(32))
 
 
-def template_windows(text: str, size: int = WINDOW_WORDS) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """words, slot mask per word, hash per window, and which windows are usable.
+def _read_words(text: str) -> tuple[np.ndarray, ...]:
+    """start, end, hash, is number, is capitalised and ends a sentence, per word.
 
-    A window is usable if enough of its words are not placeholders.
+    Words are runs between blanks that hold a letter or digit; their hash ignores
+    case and punctuation. Positions count UTF-8 bytes, so lower case must take as many. Whole arrays are computed at
+    once, since a corpus has too many different words to look each of them up.
     """
-    words = text.split()
-    codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
-    before = np.concatenate([[np.uint64(1)], codes[:-1]]) if len(words) else codes
-    number = (codes & _IS_NUMBER) > 0
-    name = ((codes & _CAPITAL) > 0) & ((before & _ENDS_SENTENCE) == 0) & ~number
-    unit = ((codes & _MAY_BE_UNIT) > 0) & ((before & _IS_NUMBER) > 0)
-    template = np.select([number, unit, name], [_NUMBER_SLOT, _UNIT_SLOT, _NAME_SLOT], codes & _LITERAL)
+    raw = text.encode("utf-8", "replace")
+    given, lower = np.frombuffer(raw, np.uint8), np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+    blank = np.concatenate([[True], _BLANK[given], [True]])
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    start, end = edges[::2], edges[1::2]
+    kept = np.flatnonzero(_LETTERS[given])
+    first = np.searchsorted(kept, start)
+    count = np.searchsorted(kept, end) - first
+    real = count > 0
+    start, end, first, count = start[real], end[real], first[real], count[real]
+    if not len(start):
+        none = np.zeros(0, np.int64)
+        return none, none, none.astype(np.uint64), none > 0, none > 0, none > 0
+    place = np.arange(len(kept)) - np.repeat(first, count)
+    hashes = _mix(np.add.reduceat((lower[kept].astype(np.uint64) + np.uint64(1)) * _POWERS[place % 4096], first))
+    changed = given != lower
+    capitals = np.add.reduceat(changed[kept], first, dtype=np.int64)
+    lead = kept[first]
+    leading = changed[lead] | (changed[np.minimum(lead + 1, len(given) - 1)] & (given[lead] > 127))
+    last, before = given[end - 1], given[np.maximum(end - 2, 0)]
+    return (start, end, hashes, _DIGITS[given[lead]], leading & (2 * capitals < count) & (count > 1),
+            _STOPS[last] | (_CLOSERS[last] & _STOPS[before]))
+
+
+def _segments(text: str) -> list[str]:
+    """``text`` in parts of bounded size, cut at blanks."""
+    parts, at = [], 0
+    while len(text) - at > _SEGMENT:
+        blank = _SPACE.search(text, at + _SEGMENT)
+        if blank is None:
+            break
+        parts.append(text[at:blank.start()])
+        at = blank.start()
+    return [*parts, text[at:]]
+
+
+def _groups(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Neighbouring texts to be read together, with the number of the first one."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > _SEGMENT:
+            yield first, texts[first:i]
+            first, size = i, 0
+        size += len(text) + 1
+    if first < len(texts):
+        yield first, texts[first:]
+
+
+_UNIT_HASHES = np.sort(_read_words(UNITS)[2])
+
+
+def _group_windows(texts: list[str], size: int, wanted: np.ndarray | None) -> Iterator[tuple[int, dict]]:
+    """The usable windows of a group of texts, each with the number of its text."""
+    joined = "\n".join(texts)
+    if len(joined.lower().encode("utf-8", "replace")) != len(joined.encode("utf-8", "replace")):
+        texts = ["".join(c if len(c.lower().encode()) == len(c.encode()) else "x" for c in t) for t in texts]
+        joined = "\n".join(texts)
+    parts = _segments(joined)
+    read = [_read_words(part) for part in parts]
+    start, end, hashes, number, capital, stops = (np.concatenate([r[i] for r in read]) for i in range(6))
+    if len(texts) > 1:
+        text_ends = np.cumsum([len(t.encode("utf-8", "replace")) + 1 for t in texts])
+        owner = np.searchsorted(text_ends, start, "right")
+    else:
+        owner = np.zeros(len(start), np.int64)
+    opening = np.concatenate([[True], owner[1:] != owner[:-1]])[:len(owner)]
+    after_stop = opening | np.roll(stops, 1)
+    unit = np.roll(number, 1) & ~opening & ~number
+    if unit.any():
+        unit[unit] = np.isin(hashes[unit], _UNIT_HASHES)
+    name = capital & ~after_stop & ~number
+    template = hashes.copy()
+    template[name], template[unit], template[number] = _NAME_SLOT, _UNIT_SLOT, _NUMBER_SLOT
     slots = number | unit | name
-    n = max(0, len(words) - size + 1)
-    hashes, open_slots, factor = np.zeros(n, np.uint64), np.zeros(n, np.int8), 1
+    n = max(0, len(hashes) - size + 1)
+    windows, open_slots = np.zeros(n, np.uint64), np.zeros(n, np.int8)
     for i in range(size):
-        factor = factor * _FACTOR % (1 << 64)
-        hashes += template[i:i + n] * np.uint64(factor)
+        windows += template[i:i + n] * _POWERS[i]
         open_slots += slots[i:i + n]
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    return words, slots, hashes, size - open_slots >= LEAST_LITERALS
+    windows = _mix(windows)
+    usable = (size - open_slots >= LEAST_LITERALS) & (owner[:n] == owner[size - 1:][:n])
+    if wanted is not None:
+        at = windows >> np.uint64(41)
+        usable &= (wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) > 0
+    found = np.flatnonzero(usable)
+    if not len(found):
+        return
+    part_of = np.repeat(np.arange(len(parts)), [len(r[0]) for r in read])
+    raws = [part.encode("utf-8", "replace") for part in parts]
+    first_word = np.flatnonzero(opening)
+    ordinal = found - first_word[np.searchsorted(first_word, found, "right") - 1]
+    for i, place, value in zip(found, ordinal, windows[found].view(np.int64)):
+        yield int(owner[i]), {"place": int(place), "hash": int(value), "slots": [
+            _EDGES.sub("", raws[part_of[j]][start[j]:end[j]].decode("utf-8", "replace")).lower()
+            for j in range(i, i + size) if slots[j]]}
+
+
+def template_windows(texts: list[str], size: int = WINDOW_WORDS, wanted: np.ndarray | None = None) -> list[list[dict]]:
+    """place, hash and slot values of the usable windows of every text.
+
+    A window is usable if enough of its words are not placeholders and, with a
+    bitmap of ``wanted`` hashes, if its bit is set.
+    """
+    out: list[list[dict]] = [[] for _ in texts]
+    for first, group in _groups(texts):
+        for i, window in _group_windows(group, size, wanted):
+            out[first + i].append(window)
+    return out
 
 
 def _windows_column(text: Column, size: int, bitmap=None) -> Column:
@@ -97,18 +184,7 @@ def _windows_column(text: Column, size: int, bitmap=None) -> Column:
     @F.pandas_udf("array<struct<place: int, hash: long, slots: array<string>>>")
     def windows(texts: pd.Series) -> pd.Series:
         wanted = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
-
-        def of(text: str) -> list[dict]:
-            words, slots, hashes, usable = template_windows(text, size)
-            if wanted is not None:
-                at = hashes >> np.uint64(41)
-                usable &= (wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) > 0
-            found = np.flatnonzero(usable)
-            return [{"place": int(i), "hash": int(h), "slots": [
-                words[j].strip(string.punctuation).lower() for j in range(i, i + size) if slots[j]]}
-                for i, h in zip(found, hashes[found].view(np.int64))]
-
-        return texts.map(of)
+        return pd.Series(template_windows(texts.tolist(), size, wanted), dtype=object)
 
     return windows(F.coalesce(text, F.lit("")))
 

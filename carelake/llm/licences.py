@@ -66,9 +66,9 @@ STATEMENTS = {
         "this work. CC0 1.0 Universal Public Domain Dedication"),
 }
 NONE, UNKNOWN = "none", "unknown"
-SAMPLE_DOCUMENTS = 1000
+SAMPLE_DOCUMENTS = 500
 PIECE_WORDS = 8
-FEATURES = 1 << 14
+FEATURES = 1 << 12
 PENALTY = 0.0005
 LEAST_AGREEMENT = 0.6
 LEAST_LIKENESS = 0.4
@@ -133,8 +133,8 @@ def fit_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     statements = pieces.select(label.alias("label"), _terms(F.col("words")).alias("terms"), F.lit(True).alias("learn"))
     chosen = docs.select(docs[doc_id].alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(documents)
     sample = paragraphs(docs.join(F.broadcast(chosen), docs[doc_id] == F.col("chosen"), "left_semi"), text, doc_id)
-    every = F.array(*[F.lit(s) for f in STATEMENTS.values() for s in f])
-    ordinary = sample.where(_agreement(F.col("terms"), F.transform(every, lambda s: _terms(_words(s)))) < LEAST_AGREEMENT)
+    every = F.lit([r.terms for r in known.select(_terms(F.col("words")).alias("terms")).collect()])
+    ordinary = sample.where(_agreement(F.col("terms"), every) < LEAST_AGREEMENT)
     rows = statements.unionByName(ordinary.select(
         F.lit(0.0).alias("label"), "terms", (F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(3)) > 0).alias("learn")))
     rows = rows.unionByName(spark.createDataFrame([(0.0, [], True)], rows.schema)).repartition(4).checkpoint()

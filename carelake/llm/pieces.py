@@ -30,6 +30,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 32_768
 SPACE = "▁"
 REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_WORDS = 500_000
+LONGEST_REMEMBERED = 40
 _EDGE = 0  # the state at both ends of a document
 
 Matrix = list[tuple[int, int]]
@@ -60,14 +62,43 @@ class PieceEncoder:
         rules.add_dummy_prefix = False
         self._runs = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.longest = max(map(len, pieces))
-        self._pieces = {p for p, ids in zip(pieces, self._runs.encode(pieces)) if len(ids) == 1}
+        self._pieces = {p for p, ids in zip(pieces, self._runs.encode(pieces, num_threads=1)) if len(ids) == 1}
         self._apart: dict[tuple[str, str], bool] = {}
+        self._words: dict[str, bytes] = {}
+        self._opens_word = np.array([p.type == p.NORMAL and p.piece.startswith(SPACE) for p in proto.pieces])
+        self._texts = [self._runs.id_to_piece(i).replace(SPACE, " ").encode() for i in range(len(proto.pieces))]
+        for i, piece in enumerate(proto.pieces):
+            if piece.type == piece.BYTE:
+                self._texts[i] = bytes([int(piece.piece[3:-1], 16)])
+            elif piece.type != piece.NORMAL:
+                self._texts[i] = self._whole.decode([i]).encode()
 
     def encode(self, run: str) -> np.ndarray:
-        return np.asarray(self._runs.encode(run), np.int32)
+        """The ids of a run. Words are encoded apart and remembered, as no piece spans two."""
+        first, *words = run.split(SPACE)
+        if "" in words:  # several spaces in a row can share a piece
+            return np.asarray(self._runs.encode(run), np.int32)
+        known = self._words
+        unseen = list(set(words).difference(known))
+        if unseen:
+            if len(known) + len(unseen) > REMEMBERED_WORDS:
+                known = self._words = {}
+                unseen = list(set(words))
+            ids = np.asarray(self._runs.encode(SPACE + SPACE.join(unseen)), np.int32)
+            cuts = [4 * int(i) for i in np.flatnonzero(self._opens_word[ids])]
+            raw = ids.tobytes()
+            known.update(zip(unseen, (raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)]))))
+        start = np.asarray(self._runs.encode(first), np.int32).tobytes() if first else b""
+        out = np.frombuffer(start + b"".join(map(known.__getitem__, words)), np.int32)
+        for word in unseen:
+            if len(word) > LONGEST_REMEMBERED:
+                del known[word]
+        return out
 
     def decode(self, ids) -> str:
-        return self._whole.decode([int(i) for i in ids])
+        """The text of a whole document's ids."""
+        raw = b"".join(map(self._texts.__getitem__, np.asarray(ids).tolist()))
+        return raw.removeprefix(b" ").decode("utf-8", "replace")
 
     def _is_piece(self, run: str) -> bool:
         return len(run) == 1 or run in self._pieces
