@@ -43,13 +43,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     from carelake.plans import lake, training
 
     if args.command == "lake":
-        lake.build_layers(spark, args.source, root=args.root.rstrip("/"))
+        lake.build_layers(spark, args.source, names=None, root=args.root.rstrip("/"))
     elif args.command == "publish":
         root = args.root.rstrip("/")
         roots = {"bronze": f"{root}/bronze", "silver": f"{root}/silver", "gold": f"{root}/gold/readmission_features"}
-        report = lake.publish(spark, lake.layer_datasets(spark, roots), args.provider)
-        report.show(100, truncate=False)
-        lake.require_all_passed(report)
+        report = lake.publish_and_report(spark, lake.layer_datasets(spark, roots), f"{root}/publish-report", args.provider)
+        report.show(report.count(), truncate=False)
     elif args.command == "train":
         gold = spark.read.parquet(args.gold)
         if args.preset == "grouped":
@@ -57,7 +56,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         elif args.preset == "balanced":
             result = training.train_balanced(gold, args.bundle, args.runs)
         else:
-            result = training.train_numeric(gold, args.runs)
+            result = training.train_numeric(gold, args.bundle, args.runs)
         result.leaderboard.show(truncate=False)
     elif args.command == "score":
         from carelake.operators.models import Bundle

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions.json import STRICT, json_kind, json_value
 from carelake.specs import EVENT_FIELDS, EXPORT_COLUMNS
 
 
@@ -46,6 +47,7 @@ def decode_events(df: DataFrame, value: str = "value", fields: Sequence[str] = E
     wrong JSON type (a quoted number for the id) is null while the others
     survive; a message that is not a JSON object gives all fields null.
     """
-    parsed = F.from_json(F.col(value).cast("string"), event_schema(fields))
+    text = F.col(value).cast("string")
+    parsed = F.from_json(F.when(json_kind(json_value(text)) == "OBJECT", text), event_schema(fields), STRICT)
     return df.select(*keep, parsed.alias("_e")).select(
         *keep, *[F.col(f"_e.{f.upper()}").alias(f) for f in fields])

@@ -10,11 +10,15 @@ from pyspark.sql import types as T
 
 from carelake.functions import parse_float32
 from carelake.operators.cohort import kept_admissions, label_recurrence
+from carelake.operators.ranking import materialize
 from carelake.specs import FEATURE_SPECS, GOLD_KEY, FeatureSpec
 
 GOLD_FIXED = ("subject_id", "hadm_id", "admission_type", "insurance", "religion",
               "marital_status", "ethnicity", "gender", "age", "readmission_30")
 
+_COHORT_COLUMNS = ("subject_id", "hadm_id", "admittime", "dischtime", "admission_type", "insurance", "religion",
+                   "marital_status", "ethnicity")
+
 
 def _value(spec: FeatureSpec):
     if spec.kind == "mean":
@@ -78,9 +82,14 @@ def attach(base: DataFrame, aggregate_df: DataFrame, columns: Sequence[str], key
 
 
 def labelled_cohort(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Kept admissions with age, next admission, gap and 30-day label."""
-    kept = kept_admissions(tables["admissions"], tables["patients"])
-    return label_recurrence(kept)
+    """Kept admissions with age, next admission, gap and 30-day label.
+
+    The next admission is found from the rows and from a summary of them, so the
+    cohort is written once, with the columns it needs, and read from there.
+    """
+    columns = [c for c in tables["admissions"].columns if c in _COHORT_COLUMNS]
+    kept = kept_admissions(tables["admissions"].select(*columns), tables["patients"])
+    return label_recurrence(materialize(kept.drop("dob")))
 
 
 def build_features(tables: Mapping[str, DataFrame], specs: Sequence[FeatureSpec] = FEATURE_SPECS) -> DataFrame:

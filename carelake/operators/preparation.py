@@ -20,6 +20,10 @@ from carelake.specs import GOLD_CATEGORICAL, GOLD_IDS, GOLD_NUMERIC, LABEL_CANDI
 _NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
+#: Stands for null among category texts; sorts after every real value.
+NULL_CATEGORY = "\uffff"
+
+
 class EmptyInputError(ValueError):
     """Training input has no rows."""
 
@@ -92,24 +96,19 @@ def category_index(train: DataFrame, cols: Sequence[str] = GOLD_CATEGORICAL) ->
 
 
 def one_hot_slots(df: DataFrame, index: DataFrame, key: str = "hadm_id",
-                  cols: Sequence[str] = GOLD_CATEGORICAL, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                  cols: Sequence[str] = GOLD_CATEGORICAL) -> DataFrame:
     """Per row and column: block size k and the hot slot (null for null or unseen values).
 
-    A few values (one gender, one admission type) cover most rows, so a
-    shuffle join on (column, value) would pile them into single tasks. The
-    fitted index is written once and counted; when it holds at most
-    ``max_broadcast_rows`` entries it is broadcast, otherwise the join is left
-    to adaptive execution, which splits skewed partitions.
+    A few values (one gender, one admission type) cover most rows. Adaptive
+    execution broadcasts the fitted index while it is small and splits skewed
+    partitions when it is not.
     """
     from carelake.operators.ranking import materialize
 
     index = materialize(index)
-    small = index.count() <= max_broadcast_rows
     long = _long(df, cols, keep=[key])
     seen = index.where(F.col("value").isNotNull()).select("column_name", "value", F.col("index").alias("hot_slot"))
     sizes = index.where(F.col("value").isNull()).select("column_name", F.col("index").alias("size"))
-    if small:
-        seen, sizes = F.broadcast(seen), F.broadcast(sizes)
     slots = long.join(seen, on=["column_name", "value"], how="left").join(sizes, on="column_name", how="left")
     return slots.select(key, "column_name", "size", "hot_slot")
 
@@ -170,34 +169,23 @@ def fit_standardizer(train: DataFrame, cols: Sequence[str], suffix: str = "__std
     return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
-def fit_category_blocks(train: DataFrame, cols: Sequence[str], prefix: str = "__oh") -> tuple[SQLTransformer, list[str]]:
+def category_block_stages(cols: Sequence[str], prefix: str = "__oh") -> tuple[list, list[str]]:
     """One-hot blocks with one slot per distinct training value, null its own category.
 
-    Slots are ordered by ascending text with the null category last (only
-    when null occurs in training); values unseen in training give an
-    all-zero block. Returns the SQL stage and its output column names.
+    Slots are ordered by ascending text with the null category last (only when
+    null occurs in training); values unseen in training give an all-zero block.
+    Returns the stages and the names of the block columns.
     """
-    vocab = (_long(train, cols).groupBy("column_name", "value").agg(F.lit(1).alias("_x"))
-             .select("column_name", "value").collect())
-    by_col: dict[str, list] = {c: [] for c in cols}
-    for r in vocab:
-        by_col[r["column_name"]].append(r["value"])
-    exprs, names = [], []
-    for ci, c in enumerate(cols):
-        values = sorted(v for v in by_col[c] if v is not None) + ([None] if None in by_col[c] else [])
-        for vi, v in enumerate(values):
-            name = f"{prefix}_{ci}_{vi}"
-            cond = f"`{c}` IS NULL" if v is None else f"`{c}` = {_sql_string(v)}"
-            exprs.append(f"CASE WHEN {cond} THEN 1.0 ELSE 0.0 END AS `{name}`")
-            names.append(name)
-    statement = f"SELECT *, {', '.join(exprs)} FROM __THIS__" if exprs else "SELECT * FROM __THIS__"
-    return SQLTransformer(statement=statement), names
+    texts, indexes, blocks = ([f"{prefix}_{kind}_{i}" for i in range(len(cols))] for kind in ("text", "index", "block"))
+    filled = ", ".join(f"coalesce(`{c}`, {_sql_string(NULL_CATEGORY)}) AS `{t}`" for c, t in zip(cols, texts))
+    return [SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+            StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True)], blocks
 
 
 def fit_balanced_preparation(train: DataFrame, roles: Roles, out: str = "features") -> PipelineModel:
     """Standardized numeric features then null-aware one-hot blocks, fitted on ``train``."""
-    standardizer = fit_standardizer(train, roles.numeric)
-    blocks, names = fit_category_blocks(train, roles.categorical)
-    assembler = VectorAssembler(inputCols=[f"{c}__std" for c in roles.numeric] + names, outputCol=out,
+    stages, blocks = category_block_stages(roles.categorical) if roles.categorical else ([], [])
+    assembler = VectorAssembler(inputCols=[f"{c}__std" for c in roles.numeric] + blocks, outputCol=out,
                                 handleInvalid="error")
-    return PipelineModel(stages=[standardizer, blocks, assembler])
+    return Pipeline(stages=[fit_standardizer(train, roles.numeric), *stages, assembler]).fit(train)

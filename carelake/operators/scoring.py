@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions.json import STRICT, json_kind, json_value
 from carelake.operators.models import Bundle, positive_probability
 
 # Request keys (case-sensitive) and the gold columns they feed.
@@ -23,6 +24,18 @@ _ELEMENT = T.StructType([T.StructField(k, T.DoubleType()) for k in NUMERIC_REQUE
                         + [T.StructField(k, T.StringType()) for k in CATEGORICAL_REQUEST_FIELDS])
 
 
+def payload_elements(payload: str) -> Column:
+    """The elements of a list, or the one value of an object; null for anything else."""
+    value = json_value(payload)
+    return (F.when(json_kind(value) == "OBJECT", F.array(value))
+            .when(json_kind(value) == "ARRAY", F.try_variant_get(value, "$", "array<variant>")))
+
+
+def element_fields(element: Column) -> Column:
+    """The request fields of one JSON object; a field of the wrong JSON type is null."""
+    return F.from_json(F.to_json(element), _ELEMENT, STRICT)
+
+
 def parse_requests(df: DataFrame, payload: str = "payload", keep=("request_id",)) -> DataFrame:
     """One row per list element (an object is element 0) with features, status and message.
 
@@ -30,13 +43,10 @@ def parse_requests(df: DataFrame, payload: str = "payload", keep=("request_id",)
     with position null. Elements that are not objects, or lack a numeric
     feature (missing, null or not a JSON number), give an error row.
     """
-    text = F.trim(F.col(payload))
-    listed = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    rows = df.select(*keep, F.from_json(listed, T.ArrayType(T.StringType())).alias("_items"))
+    rows = df.select(*keep, payload_elements(payload).alias("_items"))
     rows = rows.select(*keep, "_items", F.posexplode_outer("_items").alias("_pos", "_elem"))
-    is_object = F.coalesce(F.trim(F.col("_elem")).startswith("{"), F.lit(False))
-    fields = F.from_json(F.when(is_object, F.col("_elem")), _ELEMENT)
-    rows = rows.withColumn("_f", fields)
+    is_object = F.coalesce(json_kind(F.col("_elem")) == "OBJECT", F.lit(False))
+    rows = rows.withColumn("_f", element_fields(F.when(is_object, F.col("_elem"))))
     missing = F.concat_ws(", ", *[F.when(F.col(f"_f.{k}").isNull(), F.lit(k)) for k in NUMERIC_REQUEST_FIELDS])
     message = (F.when(F.col("_items").isNull(), F.lit("payload is not a JSON object or list"))
                .when(F.col("_pos").isNull(), F.lit("payload is an empty list"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import cohort as co
 from carelake.operators import features as fe
+from carelake.operators import history as hi
 from carelake.plans.gold import gold_from_sources, typed_sources
 from carelake.sources import tables
 from carelake.specs import FEATURE_SPECS, LABEL
@@ -64,6 +65,23 @@ def readmission_label(spark: SparkSession, source_dir: str) -> DataFrame:
     return _labelled(spark, source_dir).select("hadm_id", LABEL)
 
 
+def gold_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every admission that gold leaves out, with the first reason that applies."""
+    t = typed_sources(spark, source_dir, ("admissions", "patients"))
+    return hi.excluded_admissions(t["admissions"], t["patients"])
+
+
+def admission_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The patient's earlier stays for each gold admission."""
+    t = typed_sources(spark, source_dir, ("admissions", "patients"))
+    return hi.admission_history(co.kept_admissions(t["admissions"], t["patients"]))
+
+
+def admission_lab_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Laboratory results summarised per admission and item."""
+    return hi.lab_profile(tables.read_table(spark, source_dir, "labevents"), tables.read_table(spark, source_dir, "lab_items"))
+
+
 def _child_count(spark: SparkSession, source_dir: str, table: str, names) -> DataFrame:
     specs = [s for n in names for s in _spec(n)]
     return fe.aggregate(tables.read_table(spark, source_dir, table), specs)

@@ -14,21 +14,25 @@ from carelake.operators import preparation as prep
 from carelake.operators import splits
 from carelake.plans.gold import gold_from_sources
 from carelake.sources.workspace import ensure_checkpoint_dir
-from carelake.specs import GOLD_NUMERIC, LABEL
+from carelake.specs import GOLD_CATEGORICAL, GOLD_NUMERIC, LABEL
 
 
-def materialized_gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold from the sources, written once to the shared checkpoint folder."""
+def materialized_gold(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Gold from the sources, written once to the shared checkpoint folder.
+
+    Only ``columns`` are built if any are given: child tables that they don't
+    need are never read.
+    """
     ensure_checkpoint_dir(spark)
-    return gold_from_sources(spark, source_dir).checkpoint(eager=True)
+    return gold_from_sources(spark, source_dir).select(*(columns or ["*"])).checkpoint(eager=True)
 
 
-def patient_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return splits.split_by_group(materialized_gold(spark, source_dir))
+def patient_split(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return splits.split_by_group(materialized_gold(spark, source_dir, *columns))
 
 
-def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return splits.split_stratified(materialized_gold(spark, source_dir))
+def stratified_split(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return splits.split_stratified(materialized_gold(spark, source_dir, *columns))
 
 
 def training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,28 +42,28 @@ def training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_by_patient(spark: SparkSession, source_dir: str) -> DataFrame:
-    return patient_split(spark, source_dir).select("hadm_id", "subject_id", "is_train")
+    return patient_split(spark, source_dir, "hadm_id", "subject_id")
 
 
 def split_random(spark: SparkSession, source_dir: str) -> DataFrame:
-    return splits.split_random(materialized_gold(spark, source_dir)).select("hadm_id", "is_train")
+    return splits.split_random(materialized_gold(spark, source_dir, "hadm_id")).select("hadm_id", "is_train")
 
 
 def split_stratified(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stratified_split(spark, source_dir).select("hadm_id", LABEL, "is_train")
+    return stratified_split(spark, source_dir, "hadm_id", LABEL).select("hadm_id", LABEL, "is_train")
 
 
 def split_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return splits.split_sizes(patient_split(spark, source_dir))
+    return splits.split_sizes(patient_split(spark, source_dir, "subject_id"))
 
 
 def category_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    gold = patient_split(spark, source_dir)
+    gold = patient_split(spark, source_dir, "subject_id", *GOLD_CATEGORICAL)
     return prep.category_index(gold.where("is_train"))
 
 
 def one_hot_encode(spark: SparkSession, source_dir: str) -> DataFrame:
-    gold = patient_split(spark, source_dir)
+    gold = patient_split(spark, source_dir, "hadm_id", "subject_id", *GOLD_CATEGORICAL)
     index = prep.category_index(gold.where("is_train"))
     return prep.one_hot_slots(gold, index)
 
@@ -83,7 +87,7 @@ def standardize_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def balanced_weights(spark: SparkSession, source_dir: str) -> DataFrame:
-    train = stratified_split(spark, source_dir).where("is_train")
+    train = stratified_split(spark, source_dir, "hadm_id", LABEL).where("is_train")
     return splits.with_class_weights(train).select("hadm_id", LABEL, "weight")
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from carelake.operators import events as evt
 from carelake.operators import monitoring as mo
+from carelake.operators.drift import feature_drift
 from carelake.operators.models import Bundle
 from carelake.operators.scoring import score_requests
+from carelake.plans.gold import gold_from_sources
 from carelake.plans.preparation import materialized_gold
 from carelake.plans.training import train_grouped
 from carelake.sources import layers, tables, topics
@@ -94,6 +96,11 @@ def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sink")
 
 
+def request_feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance between gold's feature values and those sent to the scoring service."""
+    return feature_drift(gold_from_sources(spark, source_dir), tables.read_table(spark, source_dir, "score_requests"))
+
+
 def score_request_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The same scoring as a batch job over the request table."""
     root = fresh_path(spark, "request-scoring")

@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 from carelake.operators import evaluation as ev
 from carelake.operators import preparation as prep
 from carelake.operators import splits
-from carelake.operators.models import Bundle, estimator, explicit_params, positive_probability
-from carelake.operators.ranking import row_ranks
+from carelake.operators.models import Bundle, estimator, explicit_params, first_trees, positive_probability
+from carelake.operators.ranking import materialize, row_ranks
 from carelake.sources.runs import log_runs
 from carelake.specs import BALANCED_GRID, GOLD_NUMERIC, GROUPED_GRID, LABEL, MODEL_ORDER
 
@@ -87,8 +87,10 @@ def _score_test(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame:
 
 
 def _report(models: dict[str, PipelineModel], test: DataFrame, grid) -> dict[str, dict]:
-    scored = _score_test(models, test)
-    return {r["model_name"]: r.asDict() for r in ev.evaluation_report(scored, ["model_name"], grid).collect()}
+    scored = _score_test(models, test).persist(StorageLevel.MEMORY_AND_DISK)  # read by the sweep and by the curves
+    report = {r["model_name"]: r.asDict() for r in ev.evaluation_report(scored, ["model_name"], grid).collect()}
+    scored.unpersist()
+    return report
 
 
 def _log(spark, runs_path, experiment, board: list[dict], params: dict, durations: dict, extra: dict) -> None:
@@ -178,16 +180,6 @@ def stratified_folds(df: DataFrame, label: str = "label", id_col: str = "hadm_id
     return ranked.withColumn(out, (F.col("_rank") % folds).cast("int")).drop("_digest", "_rank")
 
 
-def right_sized(df: DataFrame, rows: int, rows_per_partition: int = 250_000) -> DataFrame:
-    """Coalesce a small training frame so iterative fits do not pay for idle tasks.
-
-    Large frames keep their partitioning; only frames with fewer partitions'
-    worth of rows than they have partitions are narrowed (no shuffle).
-    """
-    wanted = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
-
-
 def _positive_f1(model, held_out: DataFrame) -> float:
     c = model.transform(held_out).agg(
         F.count_if((F.col("prediction") == 1) & (F.col("label") == 1)).alias("tp"),
@@ -198,51 +190,49 @@ def _positive_f1(model, held_out: DataFrame) -> float:
 
 
 def tune_boosted(train: DataFrame, grid: dict = BOOSTED_GRID, folds: int = 3, seed: int = 42,
-                 parallelism: int = 24, prepare=None):
+                 parallelism: int = 12, prepare=None):
     """Grid search for boosted trees by mean positive-class F1 over stratified folds; refit the best.
 
     ``train`` holds ``label`` and either ``features`` or the raw columns that
     ``prepare`` (a function fitting a feature pipeline on a DataFrame) turns
     into ``features``; with ``prepare`` the preparation is fitted on each
-    fold's training part only, as in a pipeline search. Every (setting, fold)
-    fit is an independent sequence of Spark jobs, so all of them are
-    submitted at once from a thread pool; the scheduler interleaves their
-    small jobs. Ties go to the earlier setting. Returns (best model refitted
-    on all of ``train``, list of (setting, mean F1)).
+    fold's training part only, as in a pipeline search.
+
+    A model of many rounds contains the model of fewer rounds as its first
+    trees, so only the largest number of rounds is fitted per depth and rate.
+    The fits are independent sequences of small Spark jobs and are submitted
+    together from a thread pool. Ties go to the earlier setting. Returns (best
+    model refitted on all of ``train``, list of (setting, mean F1)).
     """
     from concurrent.futures import ThreadPoolExecutor
     from itertools import product
 
     names = list(grid)
     settings = [dict(zip(names, values)) for values in product(*[grid[n] for n in names])]
-    data = stratified_folds(train, folds=folds, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = data.count()
-    data = right_sized(data, rows)
+    data = materialize(stratified_folds(train, folds=folds, seed=seed))
     parts = []
     for k in range(folds):
         fit_part, held_out = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
         if prepare is not None:
             model = prepare(fit_part)
             fit_part, held_out = model.transform(fit_part), model.transform(held_out)
-        parts.append((fit_part.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK),
-                      held_out.select("label", "features")))
+        parts.append((materialize(fit_part.select("label", "features")), materialize(held_out.select("label", "features"))))
 
-    def run(task):
-        setting, k = task
+    def run(task) -> dict[int, float]:
+        rest, k = task
         fit_part, held_out = parts[k]
-        model = estimator("boosted", seed=seed, **setting).fit(fit_part)
-        return _positive_f1(model, held_out)
+        model = estimator("boosted", seed=seed, maxIter=max(grid["maxIter"]), **dict(rest)).fit(fit_part)
+        return {n: _positive_f1(first_trees(model, n), held_out) for n in grid["maxIter"]}
 
-    tasks = [(s, k) for s in settings for k in range(folds)]
+    shapes = list(dict.fromkeys(tuple((n, v) for n, v in s.items() if n != "maxIter") for s in settings))
+    tasks = [(shape, k) for shape in shapes for k in range(folds)]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
-        scores = list(pool.map(run, tasks))
-    means = [sum(scores[i * folds:(i + 1) * folds]) / folds for i in range(len(settings))]
+        scores = dict(zip(tasks, pool.map(run, tasks)))
+    means = [sum(scores[tuple((n, v) for n, v in s.items() if n != "maxIter"), k][s["maxIter"]] for k in range(folds)) / folds
+             for s in settings]
     best = max(range(len(settings)), key=lambda i: (means[i], -i))
     full = prepare(data).transform(data) if prepare is not None else data
-    model = estimator("boosted", seed=seed, **settings[best]).fit(full.select("label", "features"))
-    for fit_part, _ in parts:
-        fit_part.unpersist()
-    data.unpersist()
+    model = estimator("boosted", seed=seed, **settings[best]).fit(materialize(full.select("label", "features")))
     return model, list(zip(settings, means))
 
 
@@ -301,9 +291,13 @@ def train_balanced(gold: DataFrame, bundle_path: str | None = None, runs_path: s
     return out
 
 
-def train_numeric(gold: DataFrame, runs_path: str | None = None, experiment: str = "readmission_numeric",
-                  test: float = 0.2, seed: int = 42) -> TrainedPreset:
-    """Random row split on numeric features; compare three models by ROC-AUC at their own 0.5 cut."""
+def train_numeric(gold: DataFrame, bundle_path: str | None = None, runs_path: str | None = None,
+                  experiment: str = "readmission_numeric", test: float = 0.2, seed: int = 42) -> TrainedPreset:
+    """Random row split on numeric features; compare three models by ROC-AUC at their own 0.5 cut.
+
+    With ``bundle_path`` the winner is saved there and every model under
+    ``<bundle_path>/fitted/<name>``.
+    """
     spark = gold.sparkSession
     framed, roles = prep.training_frame(gold)
     numeric = [c for c in GOLD_NUMERIC if c in framed.columns]
@@ -323,15 +317,19 @@ def train_numeric(gold: DataFrame, runs_path: str | None = None, experiment: str
         start = time.time()
         heads[name] = PipelineModel(stages=[est.fit(train)])
         durations[name], params[name] = time.time() - start, explicit_params(est)
-    scored = _score_test(heads, testing)
+    scored = _score_test(heads, testing).persist(StorageLevel.MEMORY_AND_DISK)
     areas = {r["model_name"]: r["roc_auc"] for r in ev.curve_areas(scored, ["model_name"]).collect()}
     accuracy = {r["model_name"]: r["accuracy"] for r in ev.prediction_accuracy(scored, ["model_name"]).collect()}
+    scored.unpersist()
     board = [{"model_name": n, "accuracy": accuracy.get(n), "roc_auc": areas.get(n),
               "train_rows": sizes["train"], "test_rows": sizes["test"]} for n in NUMERIC_ORDER]
     winner = _winner(board, "roc_auc", NUMERIC_ORDER, require_positive=True)
     bundles = {n: Bundle(PipelineModel(stages=[assembler] + h.stages), 0.5, n) for n, h in heads.items()}
     _log(spark, runs_path, experiment, board, params, durations, {"split": "random", "threshold_grid": "none"})
-    out = _finish(spark, board, NUMERIC_LEADERBOARD, bundles, winner, None)
+    if bundle_path:
+        for name, bundle in bundles.items():
+            bundle.save(spark, f"{bundle_path}/fitted/{name}")
+    out = _finish(spark, board, NUMERIC_LEADERBOARD, bundles, winner, bundle_path)
     data.unpersist()
     return out
 

@@ -75,14 +75,16 @@ def test_label_boundaries(spark):
     assert out["95"]["days_to_next_admit"] is None and out["95"]["readmission_30"] == 0
 
 
-def test_four_stay_label_example(spark):
-    rows = [("P1", "1", "2020-01-01 00:00:00", "2020-01-10 00:00:00"),
-            ("P1", "2", "2020-01-20 00:00:00", "2020-01-25 00:00:00"),
-            ("P2", "3", "2020-01-01 00:00:00", "2020-01-05 00:00:00"),
-            ("P2", "4", "2020-03-01 00:00:00", "2020-03-05 00:00:00")]
+def test_label_of_three_patients(spark):
+    rows = [("ann", "31", "2019-05-04 09:30:00", "2019-05-06 18:00:00"),
+            ("ann", "32", "2019-06-05 07:15:00", "2019-06-20 10:00:00"),
+            ("ann", "33", "2019-07-21 22:00:00", "2019-07-23 08:00:00"),
+            ("bob", "41", "2019-05-01 12:00:00", "2019-05-02 12:00:00"),
+            ("eve", "51", "2019-02-26 23:59:00", "2019-02-28 00:01:00"),
+            ("eve", "52", "2019-03-01 00:00:00", "2019-03-09 00:00:00")]
     out = {r["hadm_id"]: (r["days_to_next_admit"], r["readmission_30"])
            for r in co.label_recurrence(_frame(spark, rows)).collect()}
-    assert out == {"1": (10, 1), "2": (None, 0), "3": (56, 0), "4": (None, 0)}
+    assert out == {"31": (30, 1), "32": (31, 0), "33": (None, 0), "41": (None, 0), "51": (1, 1), "52": (None, 0)}
 
 
 def test_next_event_crosses_chunks_and_ties(spark):

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -62,7 +64,9 @@ def test_request_parsing_cases(spark):
            '"AVG_ICU_LOS": 2.5, "ICU_STAY_COUNT": 1, "RX_COUNT": 10, "LAB_COUNT": 40, "EXTRA": true}'
     payloads = [good, f"[{good}, 42, {good.replace('70', '\"70\"')}]", "42", "[]", "null", '"hello"',
                 good[:30], good.replace('"AGE": 70', '"age": 70'), good.replace(' "RELIGION"', ''),
-                good.replace('"GENDER": "M"', '"GENDER": null')]
+                good.replace('"GENDER": "M"', '"GENDER": null'), good.replace("70", '"NaN"'), good.replace("70", "NaN"),
+                good.replace("70", '"Infinity"'), f"{good}, {good}", f"[{good}] xyz", good.replace('"', "'"),
+                json.dumps(good), f"\n {good}", json.dumps([good])]
     df = spark.createDataFrame(list(enumerate(payloads)), "request_id long, payload string")
     out = {(r["request_id"], r["position"]): (r["status"], r["message"]) for r in parse_requests(df).collect()}
     assert out[(0, 0)] == ("success", None)
@@ -70,7 +74,9 @@ def test_request_parsing_cases(spark):
     for rid in (2, 3, 4, 5, 6):
         assert out[(rid, None)][0] == "error" and out[(rid, None)][1]
     assert out[(7, 0)][0] == "error" and "AGE" in out[(7, 0)][1]
-    assert out[(9, 0)] == ("success", None)
+    assert out[(9, 0)] == ("success", None) and out[(17, 0)] == ("success", None)
+    assert {k for k in out if k[0] in range(10, 19)} == {(10, 0), (12, 0), (17, 0), (18, 0)} | {(i, None) for i in (11, 13, 14, 15, 16)}
+    assert all(out[k][0] == "error" and out[k][1] for k in out if k[0] >= 10 and k[0] != 17)
 
 
 def test_scoring_requests_with_a_bundle(spark, planted):
@@ -78,11 +84,12 @@ def test_scoring_requests_with_a_bundle(spark, planted):
     bundle = result.winning_bundle
     payload = '{"AGE": 80, "GENDER": "M", "ADMISSION_TYPE": "unseen", "DIAG_COUNT": 20, "PROC_COUNT": 1, ' \
               '"AVG_ICU_LOS": 2.5, "ICU_STAY_COUNT": 1, "RX_COUNT": 10, "LAB_COUNT": 40}'
-    df = spark.createDataFrame([(1, payload), (2, "[1]")], "request_id long, payload string")
+    df = spark.createDataFrame([(1, payload), (2, "[1]"), (3, payload.replace("80", '"NaN"'))], "request_id long, payload string")
     rows = {r["request_id"]: r for r in score_requests(df, bundle).collect()}
     assert rows[1]["status"] == "success" and 0 <= rows[1]["risk_score"] <= 1
     assert rows[1]["prediction"] == int(rows[1]["risk_score"] >= bundle.threshold)
     assert rows[1]["model_name"] == bundle.name
+    assert rows[3]["status"] == "error" and rows[3]["risk_score"] is None
     assert rows[2]["status"] == "error" and rows[2]["risk_score"] is None and rows[2]["model_name"] is None
 
 
@@ -111,3 +118,74 @@ def test_winner_rules():
     assert _winner(zeros, "f1", ("logistic_regression", "random_forest"), require_positive=True) is None
     tied = [{"model_name": "random_forest", "f1": 0.2}, {"model_name": "logistic_regression", "f1": 0.2}]
     assert _winner(tied, "f1", ("logistic_regression", "random_forest")) == "logistic_regression"
+
+
+def test_folds_are_balanced_and_a_cut_model_equals_a_shorter_fit(spark, planted):
+    from carelake.operators.models import estimator, first_trees
+
+    folds = tr.stratified_folds(planted.withColumn("label", F.col("readmission_30")))
+    sizes = [r["count"] for r in folds.groupBy("label", "fold").count().orderBy("label", "fold").collect()]
+    assert len(sizes) == 6 and max(sizes[:3]) - min(sizes[:3]) <= 1 and max(sizes[3:]) - min(sizes[3:]) <= 1
+    data = VectorAssembler(inputCols=["age", "diag_count"], outputCol="features").transform(
+        planted.withColumn("label", F.col("readmission_30").cast("double"))).select("hadm_id", "label", "features").persist()
+    long, short = (estimator("boosted", seed=1, maxDepth=3, maxIter=n).fit(data) for n in (8, 4))
+    cut = first_trees(long, 4).transform(data).select("hadm_id", F.col("probability").alias("cut"))
+    assert short.transform(data).join(cut, "hadm_id").where("probability <> cut").count() == 0
+
+
+def test_balanced_preset_with_a_small_grid(spark, planted):
+    runs = fresh_path(spark, "runs")
+    grid = {"maxIter": (3, 6), "maxDepth": (2,), "stepSize": (0.1, 0.3)}
+    result = tr.train_balanced(planted, fresh_path(spark, "bundle"), runs, boosted_grid=grid)
+    board = {r["model_name"]: r for r in result.leaderboard.collect()}
+    assert set(board) == set(tr.BALANCED_ORDER) and sum(r["is_winner"] for r in board.values()) == 1
+    assert all(board[m]["roc_auc"] > 0.75 for m in ("random_forest", "decision_tree", "gradient_boosting"))
+    tr.train_grouped(planted, runs_path=runs, forest_trees=3)
+    tr.train_numeric(planted, runs_path=runs)
+    history = spark.read.parquet(runs)
+    assert history.count() == 10 and history.select("run_id").distinct().count() == 10
+
+
+def test_single_models_score_every_admission_and_learn(spark, planted, monkeypatch):
+    from carelake.plans import modeling
+
+    monkeypatch.setattr(modeling, "materialized_gold", lambda *_: planted)
+    for query in (modeling.train_random_forest, modeling.train_decision_tree, modeling.train_boosted_trees):
+        scored = query(spark, "").persist()
+        assert scored.count() == scored.select("hadm_id").distinct().count() == planted.count()
+        assert scored.where("risk_score < 0 OR risk_score > 1 OR risk_score IS NULL").count() == 0
+        means = {r[0]: r[1] for r in scored.where("NOT is_train").join(planted.select("hadm_id", "readmission_30"), "hadm_id")
+                 .groupBy("readmission_30").agg(F.avg("risk_score")).collect()}
+        assert means[1] > means[0] + 0.1
+
+
+def test_logistic_coefficients_are_the_optimum(spark, planted):
+    import numpy as np
+    from carelake.operators import splits
+
+    rows = tr.logistic_coefficients(planted).orderBy("slot").collect()
+    train = splits.split_by_group(planted).where("is_train").withColumn("label", F.col("readmission_30").cast("double"))
+    data = prep.assembled_pipeline(scale=True).fit(train).transform(train).select("label", "features").collect()
+    x, y = np.array([r.features.toArray() for r in data]), np.array([r.label for r in data])
+    intercept, weights = rows[0].coefficient, np.array([r.coefficient for r in rows[1:]])
+    error = 1 / (1 + np.exp(-(x @ weights + intercept))) - y
+    assert abs(error.mean()) < 1e-3 and np.abs(x.T @ error / len(y) + 0.1 * weights).max() < 1e-3
+
+
+def test_numeric_models_survive_saving(spark, planted, monkeypatch):
+    from carelake.plans import modeling
+
+    monkeypatch.setattr(modeling, "materialized_gold", lambda *_: planted)
+    scored = modeling.score_gold_numeric_preset(spark, "").persist()
+    assert {r[0]: r[1] for r in scored.groupBy("model_name").count().collect()} == dict.fromkeys(tr.NUMERIC_ORDER, planted.count())
+    assert scored.where("is_winner").select("model_name").distinct().count() == 1
+    assert scored.where("(risk_score >= 0.5) <> (prediction = 1)").count() == 0
+
+
+def test_many_categories_add_no_columns(spark):
+    rows = [(i, f"v{i:05d}" if i else None, float(i)) for i in range(10_000)]
+    df = spark.createDataFrame(rows, "hadm_id int, text string, x double")
+    model = prep.fit_balanced_preparation(df, prep.Roles("label", ("hadm_id",), ("x",), ("text",)))
+    out = model.transform(df)
+    assert len(out.columns) < 10 and out.first().features.size == 10_001
+    assert model.transform(df.where("hadm_id = 0")).first().features.indices.tolist()[-1] == 10_000

@@ -50,3 +50,30 @@ def test_child_features_share_one_aggregation(spark, small_dir):
 def test_successful_latency_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(monitoring.latency_p95_approx(spark, small_dir))
     assert "EqualTo(status,200)" in plan.split("PushedFilters")[1]
+
+
+@pytest.mark.parametrize("query", [preparation.split_by_patient, preparation.split_random, preparation.split_stratified,
+                                   preparation.split_sizes, preparation.category_index, preparation.one_hot_encode,
+                                   preparation.balanced_weights])
+def test_splits_never_read_child_tables(spark, small_dir, monkeypatch, query):
+    seen = []
+    build = preparation.gold_from_sources
+
+    class Watched:
+        def __init__(self, gold):
+            self.gold = gold
+
+        def select(self, *columns):
+            seen.append(_plan(self.gold.select(*columns)))
+            return self.gold.select(*columns)
+
+    monkeypatch.setattr(preparation, "gold_from_sources", lambda *a: Watched(build(*a)))
+    query(spark, small_dir)
+    assert seen and not any("labevents" in p or "icustays" in p for p in seen)
+
+
+def test_request_reports_use_no_sort(spark, small_dir):
+    for query in (monitoring.request_rate, monitoring.latency_histogram, monitoring.request_counters):
+        assert "SortAggregate" not in _plan(query(spark, small_dir))
+    rates = monitoring.request_rate(spark, small_dir)
+    assert rates.exceptAll(rates).count() == 0

@@ -1,6 +1,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import events as evt
@@ -54,38 +55,95 @@ def test_running_counts_match_sql(spark, odd_dir):
                 duck(odd_dir, streams.ADMISSION_TYPE_RUNNING_COUNTS_SQL))
 
 
-def test_request_rate_stream_equals_batch_without_late_rows(spark, sf_dir):
-    got = streams.request_rate_stream(spark, sf_dir)
-    want = mo.request_rate(spark.read.parquet(os.path.join(sf_dir, "request_log.parquet")))
-    assert got.exceptAll(want.select(*got.columns)).count() == 0
+WINDOWS = [(streams.request_rate_stream, mo.request_rate), (streams.rolling_mean_latency_stream, mo.rolling_mean_latency),
+           (streams.error_rate_stream, mo.error_rate)]
 
 
-def test_request_rate_stream_bounds_over_batches(spark, sf_dir, tmp_path):
+def _rounded(df):
+    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.selectExpr(
+        "unix_micros(window_start)", *[f"coalesce({c}, -1)" for c in df.columns[1:]]).collect())
+
+
+@pytest.mark.parametrize("stream, batch", WINDOWS)
+def test_window_streams_equal_the_batch_reports(spark, sf_dir, stream, batch):
+    want = _rounded(batch(spark.read.parquet(os.path.join(sf_dir, "request_log.parquet"))))
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert _rounded(stream(spark, sf_dir)) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
+
+
+def test_windows_over_many_batches_and_a_restart(spark, sf_dir, tmp_path):
     src = os.path.join(sf_dir, "request_log.parquet")
-    staged = str(tmp_path / "log")
-    _split_into_files(src, staged, 5, "request_id")
+    log = spark.read.parquet(src)
+    pieces, topic = _split_into_files(src, str(tmp_path / "staged"), 6, "ts"), str(tmp_path / "log")
+    os.makedirs(topic)
     root = fresh_path(spark, "rates")
-    schema = spark.read.parquet(src).schema
-    stream = topics.read_events(spark, "parquet", schema=schema, max_files_per_trigger=1, path=staged)
-    jobs.run_until_drained(jobs.start_request_rates(stream, f"{root}/sink", f"{root}/ck"), 300)
-    got = {(r["window_start"], r["endpoint"]): r["requests"]
-           for r in sinks.latest_per_key(spark, f"{root}/sink", ["window_start", "endpoint"], ["requests", "rate"]).collect()}
-    full = {(r["window_start"], r["endpoint"]): r["requests"] for r in mo.request_rate(spark.read.parquet(src)).collect()}
-    assert set(got) <= set(full)
-    assert all(v <= full[k] for k, v in got.items())
-    assert sum(got.values()) >= 0.9 * sum(full.values())
+    for part in (pieces[:3], pieces[3:], []):
+        for p in part:
+            os.rename(p, os.path.join(topic, os.path.basename(p)))
+        stream = topics.read_events(spark, "parquet", schema=log.schema, max_files_per_trigger=1, path=topic)
+        jobs.run_until_drained(jobs.start_windows(stream, mo.count_requests, f"{root}/sink", f"{root}/ck"))
+    closed = spark.read.parquet(f"{root}/sink")
+    assert closed.count() == closed.select("window_start", "endpoint").distinct().count() > 0
+    got = jobs.with_open_windows(f"{root}/sink", log, mo.count_requests, ["endpoint"])
+    assert _rounded(mo.as_rates(got)) == _rounded(mo.request_rate(log))
+
+
+def test_an_undrained_stream_is_an_error_and_resumes(spark, sf_dir, tmp_path):
+    src = os.path.join(sf_dir, "admission_events.parquet")
+    staged = str(tmp_path / "topic")
+    _split_into_files(src, staged, 12, "event_offset")
+    root = fresh_path(spark, "counts")
+
+    def start():
+        stream = topics.read_events(spark, "parquet", schema=spark.read.parquet(src).schema, max_files_per_trigger=1, path=staged)
+        return jobs.start_running_counts(stream, f"{root}/sink", f"{root}/ck", console=False)
+
+    with pytest.raises(jobs.UndrainedStreamError):
+        jobs.run_until_drained(start(), 0.5)
+    jobs.run_until_drained(start())
+    assert sinks.latest_batch(spark, f"{root}/sink").agg(F.sum("count")).first()[0] == spark.read.parquet(src).count()
+
+
+def test_console_shows_every_group(spark, tmp_path, capsys):
+    groups = spark.range(130).selectExpr("concat('group-', id) AS admission_type")
+    sinks.versioned_writer(str(tmp_path / "sink"), console=True)(groups, 0)
+    assert capsys.readouterr().out.count("group-") == 130
+
+
+def test_admission_ingest_keeps_the_newest_message(spark, odd_dir, tmp_path):
+    src = os.path.join(odd_dir, "admission_events.parquet")
+    got = {r.hadm_id: r for r in streams.admission_topic_ingest(spark, odd_dir).collect()}
+    want = {}
+    for r in evt.decode_events(spark.read.parquet(src), fields=evt.EXPORT_COLUMNS, keep=("event_offset",)).collect():
+        if r.hadm_id is not None and r.event_offset >= getattr(want.get(r.hadm_id), "event_offset", -1):
+            want[r.hadm_id] = r
+    assert {k: r.asDict() for k, r in got.items()} == {k: r.asDict() for k, r in want.items()}
+    staged, root = str(tmp_path / "topic"), fresh_path(spark, "ingest")
+    _split_into_files(src, staged, 5, "received_at")
+    stream = topics.read_events(spark, "parquet", schema=spark.read.parquet(src).schema, max_files_per_trigger=1, path=staged)
+    jobs.run_until_drained(jobs.start_admission_ingest(stream, root, f"{root}/ck"))
+    again = jobs.newest_admissions(spark.read.parquet(f"{root}/changes"))
+    assert {r.hadm_id: r.asDict() for r in again.collect()} == {k: r.asDict() for k, r in got.items()}
+    usable = evt.decode_events(spark.read.parquet(src)).where("hadm_id IS NOT NULL").count()
+    assert spark.read.parquet(f"{root}/quarantine").count() == spark.read.parquet(src).count() - usable
 
 
 def test_event_decode_cases(spark):
     # Made-up admission messages covering every malformed shape.
     values = ['{"HADM_ID": 5, "ADMISSION_TYPE": "X", "EXTRA": 1}', '{"HADM_ID": "5", "ADMISSION_TYPE": "X"}',
               '{"hadm_id": 5, "admission_type": "X"}', 'heartbeat', '{"HADM_ID": 5, "ADMIS',
-              '{"HADM_ID": 6, "DIAGNOSIS": "\\u00c9T\\u2013A"}']
+              '{"HADM_ID": 6, "DIAGNOSIS": "\\u00c9T\\u2013A"}', '{"HADM_ID": 7} xyz', "{'HADM_ID': 7}",
+              '{"HADM_ID": 7}, {"HADM_ID": 8}', '{"HADM_ID": 7}] x [', '"{\\"HADM_ID\\": 7}"', '[{"HADM_ID": 7}]']
     df = spark.createDataFrame(list(enumerate(values)), "event_offset long, value string")
     out = {r["event_offset"]: r for r in evt.decode_events(df, keep=("event_offset",)).collect()}
     assert (out[0]["hadm_id"], out[0]["admission_type"]) == (5, "X")
     assert (out[1]["hadm_id"], out[1]["admission_type"]) == (None, "X")
-    assert all(out[i]["hadm_id"] is None and out[i]["admission_type"] is None for i in (2, 3, 4))
+    assert all(out[i]["hadm_id"] is None and out[i]["admission_type"] is None for i in (2, 3, 4, 6, 7, 8, 9, 10, 11))
     assert out[5]["diagnosis"] == "ÉT–A" and out[5]["admission_type"] is None
 
 
@@ -121,24 +179,3 @@ def test_scoring_stream_equals_batch(spark, small_dir, tmp_path):
     batch = score_requests(spark.read.parquet(src), bundle).select(*streamed.columns)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
-
-
-def test_final_only_windows_are_closed_and_exact(spark, sf_dir, tmp_path):
-    src = os.path.join(sf_dir, "request_log.parquet")
-    staged = str(tmp_path / "log")
-    _split_into_files(src, staged, 4, "ts")
-    schema = spark.read.parquet(src).schema
-    outs = {}
-    for final_only in (False, True):
-        root = fresh_path(spark, "rates")
-        stream = topics.read_events(spark, "parquet", schema=schema, max_files_per_trigger=1, path=staged)
-        query = jobs.start_request_rates(stream, f"{root}/sink", f"{root}/ck", final_only=final_only)
-        jobs.run_until_drained(query, 300)
-        if final_only:
-            rows = spark.read.parquet(f"{root}/sink").collect()
-        else:
-            rows = sinks.latest_per_key(spark, f"{root}/sink", ["window_start", "endpoint"], ["requests", "rate"]).collect()
-        outs[final_only] = {(r["window_start"], r["endpoint"]): r["requests"] for r in rows}
-    final, latest = outs[True], outs[False]
-    assert final and set(final) < set(latest)
-    assert all(latest[k] == v for k, v in final.items())
