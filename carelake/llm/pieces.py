@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
@@ -29,8 +30,8 @@ from carelake.sources import workspace
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 32_768
 SPACE = "▁"
-REMEMBERED_PAIRS = 1_000_000
-REMEMBERED_WORDS = 500_000
+REMEMBERED_PAIRS = 250_000
+REMEMBERED_WORDS = 250_000
 LONGEST_REMEMBERED = 40
 _EDGE = 0  # the state at both ends of a document
 
@@ -58,7 +59,7 @@ class PieceEncoder:
                 or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
                 or any(SPACE in p.lstrip(SPACE) for p in pieces)):
             raise ValueError("only merge-based models that keep the text as it is and cut at spaces are supported")
-        self._whole = sentencepiece.SentencePieceProcessor(model_proto=content)
+        whole = sentencepiece.SentencePieceProcessor(model_proto=content)
         rules.add_dummy_prefix = False
         self._runs = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.longest = max(map(len, pieces))
@@ -71,7 +72,7 @@ class PieceEncoder:
             if piece.type == piece.BYTE:
                 self._texts[i] = bytes([int(piece.piece[3:-1], 16)])
             elif piece.type != piece.NORMAL:
-                self._texts[i] = self._whole.decode([i]).encode()
+                self._texts[i] = whole.decode([i]).encode()
 
     def encode(self, run: str) -> np.ndarray:
         """The ids of a run. Words are encoded apart and remembered, as no piece spans two."""
@@ -185,19 +186,23 @@ def _mark(text: str) -> str:
 
 
 def encode_documents(docs: DataFrame, content: bytes, text: str = "text", doc_id: str = "doc_id",
-                     chunk: int = CHUNK) -> DataFrame:
+                     chunk: int = CHUNK, check: bool = False) -> DataFrame:
     """doc_id and pieces (the model's ids) for every row of ``docs``.
 
     Equal to the model's own encoding without begin or end marks. Null and empty
-    texts have an empty list. Rows may repeat and need no id.
+    texts have an empty list. Rows may repeat and need no id. With ``check`` the ids
+    are decoded again, and decoded_sha256 is the digest of the text they stand for.
     """
     workspace.ensure_checkpoint_dir(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(content)
     whole = F.coalesce(docs[text], F.lit(""))
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: _encoder(model.value).encode(_mark(t)))
+    @F.pandas_udf("pieces array<int>, decoded_sha256 string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(model.value)
+        pieces = [encoder.encode(_mark(t)) for t in texts]
+        digests = [sha256(encoder.decode(p).encode()).hexdigest() if check else None for p in pieces]
+        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "decoded_sha256": pd.Series(digests, dtype=object)})
 
     @F.pandas_udf("array<struct<text: string, start: int, end: int, last: boolean>>")
     def cut(texts: pd.Series) -> pd.Series:
@@ -226,7 +231,7 @@ def encode_documents(docs: DataFrame, content: bytes, text: str = "text", doc_id
             part["text"], part["start"], part["end"], before, after)], dtype=object)
 
     giant = F.length(whole) >= chunk
-    direct = docs.where(~giant).select(docs[doc_id].alias("doc_id"), encode(whole).alias("pieces"))
+    direct = docs.where(~giant).select(docs[doc_id].alias("doc_id"), encode(whole).alias("out")).select("doc_id", "out.*")
     parts = (docs.where(giant).select(F.monotonically_increasing_id().alias("row"), docs[doc_id].alias("doc_id"),
                                       cut(whole).alias("parts"))
              .select("row", "doc_id", F.posexplode("parts").alias("chunk", "part"))
@@ -238,7 +243,10 @@ def encode_documents(docs: DataFrame, content: bytes, text: str = "text", doc_id
         "part", F.get("cuts", F.col("chunk")), F.get("cuts", F.col("chunk") + 1)).alias("pieces"))
     joined = encoded.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(
         F.collect_list(F.struct("chunk", "pieces"))).alias("parts"))
-    return direct.unionByName(joined.select("doc_id", F.flatten("parts.pieces").alias("pieces")))
+    long = joined.select("doc_id", F.flatten("parts.pieces").alias("pieces"))
+    digest = F.sha2(decode_pieces(F.col("pieces"), content, docs.sparkSession), 256) if check else F.lit(None).cast("string")
+    result = direct.unionByName(long.withColumn("decoded_sha256", digest))
+    return result if check else result.drop("decoded_sha256")
 
 
 def decode_pieces(pieces: Column, content: bytes, session) -> Column:

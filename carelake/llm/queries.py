@@ -73,10 +73,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the SHA-256 of the text they decode to."""
-    model = pieces.model_content()
-    encoded = pieces.encode_documents(_table(spark, folder, "documents"), model)
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                          F.sha2(pieces.decode_pieces(encoded["pieces"], model, spark), 256).alias("decoded_sha256"))
+    encoded = pieces.encode_documents(_table(spark, folder, "documents"), pieces.model_content(), check=True)
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "decoded_sha256")
 
 
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
