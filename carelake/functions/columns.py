@@ -49,8 +49,9 @@ def epoch_micros(c: str | Column, dtype: T.DataType | None = None) -> Column:
     """Microseconds since 1970-01-01 UTC of a timestamp or zone-less timestamp."""
     col = as_column(c)
     if isinstance(dtype, T.TimestampNTZType):
-        origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        return F.timestamp_diff("MICROSECOND", origin, col)
+        # Built from its parts: a difference of times would use the session's time zone.
+        seconds = F.hour(col) * 3600 + F.minute(col) * 60 + F.extract(F.lit("SECOND"), col)
+        return F.unix_date(col.cast("date")).cast("bigint") * _MICROS_PER_DAY + (seconds * 1_000_000).cast("bigint")
     return F.unix_micros(col)
 
 

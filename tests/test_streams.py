@@ -60,8 +60,8 @@ WINDOWS = [(streams.request_rate_stream, mo.request_rate), (streams.rolling_mean
 
 
 def _rounded(df):
-    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.selectExpr(
-        "unix_micros(window_start)", *[f"coalesce({c}, -1)" for c in df.columns[1:]]).collect())
+    rows = df.select(F.unix_micros("window_start"), *df.columns[1:]).collect()
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows), key=str)
 
 
 @pytest.mark.parametrize("stream, batch", WINDOWS)
