@@ -12,7 +12,7 @@ Everything runs as DataFrame and MLlib operations, without Python on the executo
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -70,6 +70,7 @@ SAMPLE_DOCUMENTS = 500
 PIECE_WORDS = 8
 FEATURES = 1 << 12
 PENALTY = 0.0005
+STATEMENT_PAIRS = 3
 LEAST_AGREEMENT = 0.6
 LEAST_LIKENESS = 0.4
 LEAST_PROBABILITY = 0.5
@@ -77,8 +78,7 @@ FALSE_ALARMS = 0.001
 
 
 def _words(text: Column) -> Column:
-    parts = F.split(F.lower(text), r"[^\p{L}\p{N}.-]+")
-    return F.filter(F.transform(parts, lambda w: F.btrim(w, F.lit(".-"))), lambda w: w != "")
+    return F.split(F.lower(text), r"[^\p{L}\p{N}-]+")
 
 
 def _terms(words: Column) -> Column:
@@ -89,10 +89,9 @@ def _terms(words: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """doc_id, paragraph (number of the line, from 0) and terms for every line with words."""
+    """doc_id, paragraph (number of the line, from 0) and words for every line that isn't empty."""
     lines = docs.select(docs[doc_id].alias("doc_id"), F.posexplode(F.split(docs[text], "\n")).alias("paragraph", "line"))
-    return (lines.select("doc_id", "paragraph", _words(F.col("line")).alias("words")).where(F.size("words") > 0)
-            .select("doc_id", "paragraph", _terms(F.col("words")).alias("terms")))
+    return lines.where("line <> ''").select("doc_id", "paragraph", _words(F.col("line")).alias("words"))
 
 
 def statement_table(spark: SparkSession) -> DataFrame:
@@ -112,6 +111,7 @@ class LicenceModel:
     hashing: HashingTF
     classifier: LogisticRegressionModel
     families: tuple[str, ...]
+    cues: tuple[str, ...]
     least: float
 
     def probabilities(self, table: DataFrame) -> DataFrame:
@@ -133,21 +133,28 @@ def fit_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     statements = pieces.select(label.alias("label"), _terms(F.col("words")).alias("terms"), F.lit(True).alias("learn"))
     chosen = docs.select(docs[doc_id].alias("chosen")).orderBy(F.xxhash64("chosen"), "chosen").limit(documents)
     sample = paragraphs(docs.join(F.broadcast(chosen), docs[doc_id] == F.col("chosen"), "left_semi"), text, doc_id)
-    every = F.lit([r.terms for r in known.select(_terms(F.col("words")).alias("terms")).collect()])
-    ordinary = sample.where(_agreement(F.col("terms"), every) < LEAST_AGREEMENT)
+    said = sorted({t for r in known.select(_terms(F.col("words")).alias("terms")).collect() for t in r.terms if t.strip()})
+    sample = sample.select("doc_id", "paragraph", _terms(F.col("words")).alias("terms"))
+    shared_pairs = F.size(F.array_intersect("terms", F.lit([t for t in said if " " in t])))
+    ordinary = sample.where(shared_pairs < STATEMENT_PAIRS)
     rows = statements.unionByName(ordinary.select(
         F.lit(0.0).alias("label"), "terms", (F.pmod(F.xxhash64("doc_id", "paragraph"), F.lit(3)) > 0).alias("learn")))
     rows = rows.unionByName(spark.createDataFrame([(0.0, [], True)], rows.schema)).repartition(4).checkpoint()
     share = {r.label: r["count"] for r in rows.where("learn").groupBy("label").count().collect()}
     weight = F.element_at(F.create_map(*[F.lit(x) for k, n in share.items() for x in (k, 1000.0 / n)]), F.col("label"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=PENALTY, maxIter=40,
+    classifier = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=PENALTY, maxIter=20,
                                     weightCol="weight", standardization=False).fit(
         hashing.transform(rows.where("learn").withColumn("weight", weight)))
-    model = LicenceModel(hashing, classifier, families, LEAST_PROBABILITY)
+    usual = {r.term: r["count"] for r in rows.where("label = 0").select(F.explode(F.array_intersect(
+        "terms", F.lit(said))).alias("term")).groupBy("term").count().collect()}
+    gain = classifier.coefficientMatrix.toArray()
+    gain = (gain[1:] - gain[0]).max(axis=0)
+    cues = tuple(sorted({min(t.split(" "), key=lambda w: usual.get(w, 0)) for t in said if gain[hashing.indexOf(t)] > 0}))
+    model = LicenceModel(hashing, classifier, families, cues, LEAST_PROBABILITY)
     alarm = model.probabilities(rows.where("not learn")).agg(
         F.percentile_approx(1 - F.col("chances")[0], 1 - FALSE_ALARMS, 10_000)).first()[0]
-    return LicenceModel(hashing, classifier, families, max(LEAST_PROBABILITY, alarm or 0.0))
+    return replace(model, least=max(LEAST_PROBABILITY, alarm or 0.0))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -158,7 +165,9 @@ def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", doc_
     """
     known = statement_table(docs.sparkSession).groupBy("family").agg(
         F.collect_list(_terms(F.col("words"))).alias("statements"))
-    found = (model.probabilities(paragraphs(docs, text, doc_id)).where(1 - F.col("chances")[0] >= model.least)
+    # A line without any word that speaks for a licence can't be one; few lines go on.
+    lines = paragraphs(docs, text, doc_id).where(F.arrays_overlap("words", F.lit(list(model.cues) or [""])))
+    found = (model.probabilities(lines.select("doc_id", "paragraph", _terms(F.col("words")).alias("terms"))).where(1 - F.col("chances")[0] >= model.least)
              .withColumn("family", F.element_at(F.array(*map(F.lit, model.families[1:])), F.array_position(
                  F.slice("chances", 2, len(model.families)), F.array_max(F.slice("chances", 2, len(model.families)))).cast("int"))))
     return (found.join(F.broadcast(known), "family")
