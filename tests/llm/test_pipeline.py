@@ -41,7 +41,7 @@ def _sentence(i, words=60):
 
 @needs_tokenizers
 def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
-    good = {i: _sentence(i) for i in range(120)}
+    good = {i: _sentence(i) for i in range(120)} | {7: _sentence(7, 5000)}
     rows = [(i, t) for i, t in good.items()]
     rows += [(200 + i, " ".join(f"word{i % 3}###" for _ in range(60))) for i in range(60)]
     rows += [(300, good[5].replace(" ", "  ")), (301, good[6]), (302, good[7] + " more"), (303, _sentence(900)[:300] + " " + _sentence(500, 20))]
