@@ -2,7 +2,8 @@
 
 Numbers, units and names are replaced by placeholders, so that a question and its
 re-parameterised copy have the same template. Windows of template words are hashed
-and joined between benchmark and documents. Then the slots are compared: within one
+and joined between benchmark and documents. A capitalised word that opens a sentence
+may be a name or not, so its windows are hashed both ways. Then the slots are compared: within one
 copy, each value of the question must stand for the same value wherever it occurs.
 A document is contaminated by an item when such copies cover most of its windows.
 
@@ -119,7 +120,17 @@ def _groups(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
 _UNIT_HASHES = np.sort(_read_words(UNITS)[2])
 
 
-def _group_windows(texts: list[str], size: int, wanted: np.ndarray | None) -> Iterator[tuple[int, dict]]:
+def _recurring(owner: np.ndarray, hashes: np.ndarray, capital: np.ndarray) -> np.ndarray:
+    """Which words are capitalised more than once in their text."""
+    out = np.zeros(len(hashes), bool)
+    keys = _mix(hashes[capital] + owner[capital].astype(np.uint64) * np.uint64(_FACTOR))
+    _, which, count = np.unique(keys, return_inverse=True, return_counts=True)
+    out[capital] = count[which] > 1
+    return out
+
+
+def _group_windows(texts: list[str], size: int, wanted: np.ndarray | None,
+                   lengths: list[int]) -> Iterator[tuple[int, dict]]:
     """The usable windows of a group of texts, each with the number of its text."""
     joined = "\n".join(texts)
     if len(joined.lower().encode("utf-8", "replace")) != len(joined.encode("utf-8", "replace")):
@@ -128,63 +139,80 @@ def _group_windows(texts: list[str], size: int, wanted: np.ndarray | None) -> It
     parts = _segments(joined)
     read = [_read_words(part) for part in parts]
     start, end, hashes, number, capital, stops = (np.concatenate([r[i] for r in read]) for i in range(6))
+    if not len(start):
+        return
     if len(texts) > 1:
         text_ends = np.cumsum([len(t.encode("utf-8", "replace")) + 1 for t in texts])
         owner = np.searchsorted(text_ends, start, "right")
     else:
         owner = np.zeros(len(start), np.int64)
-    opening = np.concatenate([[True], owner[1:] != owner[:-1]])[:len(owner)]
+    opening = np.concatenate([[True], owner[1:] != owner[:-1]])
     after_stop = opening | np.roll(stops, 1)
     unit = np.roll(number, 1) & ~opening & ~number
     if unit.any():
         unit[unit] = np.isin(hashes[unit], _UNIT_HASHES)
-    name = capital & ~after_stop & ~number
+    capital = capital & ~number & ~unit
+    name, either = capital & ~after_stop, capital & after_stop
     template = hashes.copy()
     template[name], template[unit], template[number] = _NAME_SLOT, _UNIT_SLOT, _NUMBER_SLOT
     slots = number | unit | name
+    # Other names must leave a benchmark window usable, or a changed copy could never cover it.
+    certain = slots | (either & _recurring(owner, hashes, capital)) if wanted is None else slots
     n = max(0, len(hashes) - size + 1)
-    windows, open_slots = np.zeros(n, np.uint64), np.zeros(n, np.int8)
+    sums, open_slots, certain_slots = np.zeros(n, np.uint64), np.zeros(n, np.int8), np.zeros(n, np.int8)
     for i in range(size):
-        windows += template[i:i + n] * _POWERS[i]
+        sums += template[i:i + n] * _POWERS[i]
         open_slots += slots[i:i + n]
-    windows = _mix(windows)
-    usable = (size - open_slots >= LEAST_LITERALS) & (owner[:n] == owner[size - 1:][:n])
-    if wanted is not None:
-        at = windows >> np.uint64(41)
-        usable &= (wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1) > 0
-    found = np.flatnonzero(usable)
-    if not len(found):
-        return
+        certain_slots += certain[i:i + n]
+    at = np.flatnonzero((size - certain_slots >= LEAST_LITERALS) & (owner[:n] == owner[size - 1:][:n]))
+    sums, open_slots, named = sums[at], open_slots[at], np.zeros(len(at), np.int64)
+    for i in range(size):  # each word that may be a name doubles its windows
+        more = np.flatnonzero(either[at + i] & (size - open_slots > LEAST_LITERALS))
+        if len(more):
+            change = (_NAME_SLOT - template[at[more] + i]) * _POWERS[i]
+            sums = np.concatenate([sums, sums[more] + change])
+            open_slots = np.concatenate([open_slots, open_slots[more] + np.int8(1)])
+            named = np.concatenate([named, named[more] | (1 << i)])
+            at = np.concatenate([at, at[more]])
+    first_word = np.flatnonzero(opening)
+    found = [(at, _mix(sums), named, 0)]
     part_of = np.repeat(np.arange(len(parts)), [len(r[0]) for r in read])
     raws = [part.encode("utf-8", "replace") for part in parts]
-    first_word = np.flatnonzero(opening)
-    ordinal = found - first_word[np.searchsorted(first_word, found, "right") - 1]
-    for i, place, value in zip(found, ordinal, windows[found].view(np.int64)):
-        yield int(owner[i]), {"place": int(place), "hash": int(value), "slots": [
-            _EDGES.sub("", raws[part_of[j]][start[j]:end[j]].decode("utf-8", "replace")).lower()
-            for j in range(i, i + size) if slots[j]]}
-
-
-def template_windows(texts: list[str], size: int = WINDOW_WORDS, wanted: np.ndarray | None = None) -> list[list[dict]]:
-    """place, hash and slot values of the usable windows of every text.
+    for at, values, named, length in found:
+        if wanted is not None:
+            bit = values >> np.uint64(41)
+            hit = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            at, values, named = at[hit], values[hit], named[hit]
+        ordinal = at - first_word[np.searchsorted(first_word, at, "right") - 1]
+        for i, place, value, names in zip(at.tolist(), ordinal.tolist(), values.view(np.int64).tolist(), named.tolist()):
+            yield int(owner[i]), {"place": place, "hash": value, "whole": length, "slots": [
+                _EDGES.sub("", raws[part_of[j]][start[j]:end[j]].decode("utf-8", "replace")).lower()
+                for j in range(i, i + size) if slots[j] or names >> (j - i) & 1] if not length else []}
+
+
+def template_windows(texts: list[str], size: int = WINDOW_WORDS, wanted: np.ndarray | None = None,
+                     lengths: tuple[int, ...] = ()) -> list[list[dict]]:
+    """place, hash, whole and slot values of the usable windows of every text.
 
     A window is usable if enough of its words are not placeholders and, with a
-    bitmap of ``wanted`` hashes, if its bit is set.
+    bitmap of ``wanted`` hashes, if its bit is set. whole is 0 for these. Otherwise
+    it is the number of words of a run hashed word for word: a text with few windows
+    as a whole or, with a bitmap, any run as long as one of ``lengths``.
     """
     out: list[list[dict]] = [[] for _ in texts]
     for first, group in _groups(texts):
-        for i, window in _group_windows(group, size, wanted):
+        for i, window in _group_windows(group, size, wanted, list(lengths)):
             out[first + i].append(window)
     return out
 
 
-def _windows_column(text: Column, size: int, bitmap=None) -> Column:
-    """An array of place, hash and slot values for the usable windows of ``text``."""
+def _windows_column(text: Column, size: int, bitmap=None, lengths: tuple[int, ...] = ()) -> Column:
+    """An array of place, hash, whole and slot values for the usable windows of ``text``."""
 
-    @F.pandas_udf("array<struct<place: int, hash: long, slots: array<string>>>")
+    @F.pandas_udf("array<struct<place: int, hash: long, whole: int, slots: array<string>>>")
     def windows(texts: pd.Series) -> pd.Series:
         wanted = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
-        return pd.Series(template_windows(texts.tolist(), size, wanted), dtype=object)
+        return pd.Series(template_windows(texts.tolist(), size, wanted, lengths), dtype=object)
 
     return windows(F.coalesce(text, F.lit("")))
 
@@ -201,6 +229,15 @@ def _hash_bitmap(windows: DataFrame) -> bytes:
     return bytes(out)
 
 
+def _contrary_pairs(every: Column, pairs: Column) -> Column:
+    """The ``pairs`` whose asked value stands for another given value in more windows."""
+    ranked = F.transform(pairs, lambda p: F.struct(
+        p["asked"].alias("asked"), F.size(F.filter(every, lambda e: e == p)).alias("votes"), p["given"].alias("given")))
+    beaten = F.filter(ranked, lambda p: F.exists(ranked, lambda q: (q["asked"] == p["asked"]) & (q > p)))
+    return F.when(F.size(F.array_distinct(pairs["asked"])) < F.size(pairs), F.transform(
+        beaten, lambda p: F.struct(p["asked"].alias("asked"), p["given"].alias("given")))).otherwise(F.slice(pairs, 1, 0))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",
                item_id: str = "item_id", item_text: str = "text", size: int = WINDOW_WORDS,
                least_covered: float = LEAST_COVERED) -> DataFrame:
@@ -208,29 +245,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id
 
     covered is the share of the item's windows found; changed_slots counts its
     values that the document replaces. Clean documents have no row. Null texts
-    count as empty; items without a usable window can't be found. Rows that repeat
-    an id count as one document or item.
+    count as empty; items without a word can't be found. An item with few windows is
+    also found, fully covered, where all its words stand in order, whatever their
+    case and punctuation. Rows that repeat an id count as one document or item.
     """
     workspace.ensure_checkpoint_dir(docs.sparkSession)
     items = benchmark.select(benchmark[item_id].alias("item_id"), F.explode(
         _windows_column(benchmark[item_text], size)).alias("window")).select("item_id", "window.*").distinct()
     items = items.checkpoint()
-    totals = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
+    place = F.when(F.col("whole") == 0, F.col("place"))
+    totals = items.groupBy("item_id").agg(F.countDistinct(place).alias("windows"))
+    lengths = tuple(sorted(r.whole for r in items.where("whole > 0").select("whole").distinct().collect()))
     shared = docs.sparkSession.sparkContext.broadcast(_hash_bitmap(items))
     found = docs.select(docs[doc_id].alias("doc_id"), F.explode(
-        _windows_column(docs[text], size, shared)).alias("window")).select(
-        "doc_id", F.col("window.place").alias("doc_place"), "window.hash", F.col("window.slots").alias("values"))
-    met = found.join(items, "hash").withColumn("shift", F.col("doc_place") - F.col("place"))
-    copy = ["doc_id", "item_id", "shift"]
-    slots = (met.select(*copy, F.explode(F.arrays_zip(F.col("slots").alias("asked"), F.col("values").alias("given")))
-                        .alias("slot")).select(*copy, "slot.*").distinct()
-             .groupBy(*copy).agg(F.count("*").alias("pairs"), F.countDistinct("asked").alias("asked"),
-                                 F.sum((F.col("asked") != F.col("given")).cast("int")).alias("changed")))
-    copies = met.select(*copy, "place").distinct().join(slots, copy, "left").where(
-        F.col("pairs").isNull() | (F.col("asked") >= LEAST_CONSISTENT * F.col("pairs")))
+        _windows_column(docs[text], size, shared, lengths)).alias("window")).select(
+        "doc_id", F.col("window.place").alias("doc_place"), "window.hash", "window.whole",
+        F.col("window.slots").alias("values"))
+    met = found.join(items, ["hash", "whole"]).withColumn("shift", F.col("doc_place") - F.col("place"))
+    pairs = F.arrays_zip(F.col("slots").alias("asked"), F.col("values").alias("given"))
+    copies = (met.groupBy("doc_id", "item_id", "shift")
+              .agg(F.collect_set(F.struct("place", "whole", pairs.alias("pairs"))).alias("found"))
+              .withColumn("pairs", F.array_distinct(F.flatten("found.pairs")))
+              .where(F.size(F.array_distinct("pairs.asked")) >= LEAST_CONSISTENT * F.size("pairs"))
+              .withColumn("contrary", _contrary_pairs(F.flatten("found.pairs"), F.col("pairs")))
+              .select("doc_id", "item_id", F.size(F.filter(F.array_except("pairs", "contrary"), lambda p: p["asked"] != p["given"]))
+                      .alias("changed"), F.explode(F.filter("found", lambda w: ~F.arrays_overlap(w["pairs"], "contrary")))
+                      .alias("window")).select("doc_id", "item_id", "changed", "window.place", "window.whole"))
     return (copies.groupBy("doc_id", "item_id")
-            .agg(F.countDistinct("place").alias("seen"), F.coalesce(F.max("changed"), F.lit(0)).alias("changed_slots"))
-            .join(totals, "item_id").withColumn("covered", F.col("seen") / F.col("windows"))
+            .agg(F.countDistinct(place).alias("seen"), F.max("whole").alias("whole"),
+                 F.coalesce(F.max("changed"), F.lit(0)).alias("changed_slots"))
+            .join(totals, "item_id").withColumn("covered", F.when(F.col("whole") > 0, 1.0).otherwise(
+                F.col("seen") / F.greatest("windows", F.lit(1))))
             .where(F.col("covered") >= least_covered).select("doc_id", "item_id", "covered", "changed_slots"))
 
 

@@ -41,3 +41,16 @@ def test_rows_without_id_stay(spark):
     docs = spark.createDataFrame([(None, ITEMS[0][1]), (1, ITEMS[0][1]), (1, ITEMS[0][1])], "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert [r.doc_id for r in decontamination.drop_leaks(docs, items).collect()] == [None]
+
+
+def test_names_that_open_sentences(spark):
+    item = ("Tom has 5 apples and 3 pears. Tom gives 2 apples to a friend. Tom buys 4 more. "
+            "How many fruits does Tom have?")
+    once = "Maria walks along the river to the old mill and then back home before it gets dark."
+    texts = [item.replace("Tom", "Anna"), f"{FILLER} {item.replace('Tom', 'Anna')}", item, item.upper(),
+             once.replace("Maria", "Peter"), f"{FILLER}\n{once}", FILLER]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, once)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed_slots for r in decontamination.find_leaks(docs, items).collect()}
+    assert set(found) == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
+    assert found[0, 1] == found[1, 1] == found[4, 2] == 1 and found[2, 1] == found[5, 2] == 0
