@@ -5,7 +5,8 @@ re-parameterised copy have the same template. Windows of template words are hash
 and joined between benchmark and documents. A capitalised word that opens a sentence
 may be a name or not, so its windows are hashed both ways. Then the slots are compared: within one
 copy, each value of the question must stand for the same value wherever it occurs.
-A document is contaminated by an item when such copies cover most of its windows.
+A document is contaminated by an item when such copies cover most of its windows. Short items have too few windows for
+that; they are also looked for word for word, by one hash of all their words.
 
 Documents are read once. A bitmap of fixed size, made from the benchmark's window
 hashes, drops nearly all other windows before the join.
@@ -26,6 +27,7 @@ from carelake.sources import workspace
 WINDOW_WORDS = 5
 LEAST_COVERED = 0.8
 LEAST_LITERALS = 3
+FEW_WINDOWS = 5  # with fewer, one window that differs takes a copy below LEAST_COVERED
 LEAST_CONSISTENT = 0.8
 
 # Units of length, mass, volume, time, temperature, speed, data and money.
@@ -129,6 +131,18 @@ def _recurring(owner: np.ndarray, hashes: np.ndarray, capital: np.ndarray) -> np
     return out
 
 
+def _sequences(hashes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the hashes of all runs of so many words."""
+    n = len(hashes)
+    first = np.ones(1, np.uint64)
+    powers = np.cumprod(np.append(first, np.full(n, _FACTOR, np.uint64)))
+    inverse = np.cumprod(np.append(first, np.full(n, pow(_FACTOR, -1, 1 << 64), np.uint64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:n], dtype=np.uint64)])
+    for length in lengths:
+        if length <= n:
+            yield length, _mix((sums[length:] - sums[:n - length + 1]) * inverse[:n - length + 1] + np.uint64(length))
+
+
 def _group_windows(texts: list[str], size: int, wanted: np.ndarray | None,
                    lengths: list[int]) -> Iterator[tuple[int, dict]]:
     """The usable windows of a group of texts, each with the number of its text."""
@@ -176,6 +190,15 @@ def _group_windows(texts: list[str], size: int, wanted: np.ndarray | None,
             at = np.concatenate([at, at[more]])
     first_word = np.flatnonzero(opening)
     found = [(at, _mix(sums), named, 0)]
+    if wanted is None:
+        counts = np.diff(np.append(first_word, len(hashes)))
+        usable = np.bincount(owner[at[named == 0]], minlength=len(texts))
+        few = usable[owner[first_word]] < FEW_WINDOWS
+        lengths = np.unique(counts[few]).tolist()
+    for length, values in _sequences(hashes, lengths) if lengths else ():
+        within = first_word[few & (counts == length)] if wanted is None else np.flatnonzero(
+            owner[:len(values)] == owner[length - 1:])
+        found.append((within, values[within], np.zeros(len(within), np.int64), length))
     part_of = np.repeat(np.arange(len(parts)), [len(r[0]) for r in read])
     raws = [part.encode("utf-8", "replace") for part in parts]
     for at, values, named, length in found:

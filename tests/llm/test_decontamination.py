@@ -54,3 +54,13 @@ def test_names_that_open_sentences(spark):
     found = {(r.doc_id, r.item_id): r.changed_slots for r in decontamination.find_leaks(docs, items).collect()}
     assert set(found) == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
     assert found[0, 1] == found[1, 1] == found[4, 2] == 1 and found[2, 1] == found[5, 2] == 0
+
+
+def test_short_items_word_for_word(spark):
+    short = ["Name three primes", "What is 17 plus 25 minus 8?", "Which river flows through Paris?",
+             "Add 1 2 3 4 5 6 7 8 9 10 11 12"]
+    texts = [f"{FILLER}\n{s} {FILLER}" for s in short] + [FILLER, "Name three large primes", "What is 17 plus 25?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(short)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.covered for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(i, i): 1.0 for i in range(len(short))}
