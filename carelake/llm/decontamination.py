@@ -302,7 +302,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id
             .where(F.col("covered") >= least_covered).select("doc_id", "item_id", "covered", "changed_slots"))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; rows without an id stay."""
-    leaks = find_leaks(docs, benchmark, text, doc_id).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaks, docs[doc_id] == leaks["leaking_id"], "left_anti")
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, each judged by its own text, whatever its id."""
+    rows, key = workspace.with_row_keys(docs)
+    leaks = find_leaks(rows, benchmark, text, key).select(F.col("doc_id").alias(key)).distinct()
+    return rows.join(leaks, key, "left_anti").drop(key)

@@ -133,10 +133,14 @@ def near_duplicate_classes(docs: DataFrame, text: str = "text", doc_id: str = "d
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                          words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its class, all columns kept.
+    """One row of ``docs`` per class, the one with the smallest id, all columns kept.
 
-    Rows without an id cannot be told apart by it and stay.
+    Rows without an id or with a repeated one are told apart; a row without an id
+    stays only if no row of its class has one.
     """
-    classes = near_duplicate_classes(docs, text, doc_id, words, max_bits)
-    dropped = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[doc_id] == dropped["dropped_id"], "left_anti")
+    rows, key = workspace.with_row_keys(docs)
+    ranked = rows.select(text, F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"),
+                                        F.col(key).alias("key")).alias("rank"))
+    classes = near_duplicate_classes(ranked, text, "rank", words, max_bits)
+    dropped = classes.where("doc_id.key <> component_id.key").select(F.col("doc_id.key").alias(key))
+    return rows.join(dropped, key, "left_anti").drop(key)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CONF = "spark.checkpoint.dir"
 
@@ -39,3 +40,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write to the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
+def with_row_keys(table: DataFrame) -> tuple[DataFrame, str]:
+    """``table`` with a key of its own for every row, and the name of that column.
+
+    The rows are written to the work folder, so a key stays with its row however
+    often the result is read.
+    """
+    key = "row_key"
+    while key in map(str.lower, table.columns):
+        key += "_"
+    path = fresh_path(table.sparkSession, "rows")
+    table.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return table.sparkSession.read.parquet(path), key

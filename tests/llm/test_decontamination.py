@@ -37,10 +37,12 @@ def test_empty_tables(spark):
     assert decontamination.drop_leaks(docs, items.limit(0)).count() == 1
 
 
-def test_rows_without_id_stay(spark):
-    docs = spark.createDataFrame([(None, ITEMS[0][1]), (1, ITEMS[0][1]), (1, ITEMS[0][1])], "doc_id long, text string")
+def test_rows_are_judged_whatever_their_id(spark):
+    rows = [(None, ITEMS[0][1]), (None, FILLER), (1, ITEMS[0][1]), (1, ITEMS[0][1]), (1, FILLER)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
-    assert [r.doc_id for r in decontamination.drop_leaks(docs, items).collect()] == [None]
+    kept = decontamination.drop_leaks(docs, items).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, FILLER), (None, FILLER)]
 
 
 def test_names_that_open_sentences(spark):

@@ -62,7 +62,7 @@ def test_classes_of_odd_rows(spark):
     assert got == sorted([(5, 3), (3, 3), (8, 7), (7, 7), (7, 7), (None, 3), (9, 9)], key=str)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "7", "7", "9", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "7", "9"]
     assert simhash.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
