@@ -30,13 +30,16 @@ def language_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "
     """Sample text per language, at most ``documents`` excerpts of ``characters``.
 
     The documents are those with the smallest text hashes, so the choice depends
-    on nothing but the rows. Rows without text or language are ignored.
+    on nothing but the rows. Copies of a text count once. Rows without text or
+    language are ignored.
     """
-    order = Window.partitionBy("lang").orderBy("hash", "excerpt")
-    excerpts = (labelled.where(labelled[lang].isNotNull() & (F.length(labelled[text]) > 0))
-                .select(labelled[lang].alias("lang"), F.left(labelled[text], F.lit(characters)).alias("excerpt"),
-                        F.xxhash64(labelled[text]).alias("hash"))
-                .withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents))
+    texts = (labelled.where(labelled[lang].isNotNull() & (F.length(labelled[text]) > 0))
+             .select(labelled[lang].alias("lang"), labelled[text].alias("text"), F.xxhash64(labelled[text]).alias("hash")))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = (texts.select("lang", "hash").distinct()
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents))
+    excerpts = (texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "place")
+                .agg(F.min(F.left("text", F.lit(characters))).alias("excerpt")))
     found: dict[str, list[str]] = {}
     for row in excerpts.orderBy("lang", "place").collect():
         found.setdefault(row.lang, []).append(row.excerpt)

@@ -34,3 +34,10 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("text, score", [("the dog", 1.0), ("1", 0.0)])
 def test_one_language(text, score):
     assert language.compare_languages(text, (("en", b"the dog and the cat"),))[1] == score
+
+
+def test_copies_take_one_place(spark):
+    rows = [(f"text {i}", "en") for i in range(20) for _ in range(30)]
+    learned = spark.createDataFrame(rows, "text string, lang string")
+    sample = language.language_dictionaries(learned, documents=15)["en"].decode().split("\n")
+    assert len(sample) == len(set(sample)) == 15
