@@ -37,7 +37,8 @@ _HIDDEN_TEXT = "script|style|noscript|template|title|textarea|select|button|svg|
 # is read in linear time.
 _VALUES = r"""(?:"[^"<]*+"|'[^'<]*+'|"[^"]{0,500}+"|'[^']{0,500}+'|[^<>"'])*+"""
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN_TEXT})\b{_VALUES}>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){_VALUES}(?<=/)>"
+    rf"|<({_HIDDEN_TEXT})(?=[\s/>]){_VALUES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-z][a-z0-9:-]*)({_VALUES})>|<[/!?a-z][^<>]*+>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 

@@ -21,6 +21,13 @@ def test_blocks_are_judged_where_nothing_is_named():
     assert main_text(page) == f"{STORY} Short one."
 
 
+def test_only_hidden_elements_hide_text():
+    for mark in ('<svg class="icon"/>', "<math />", "<svg/>", "<svg><text>no</text></svg>", "<button>no</button>"):
+        assert main_text(f"<p>one {mark} two</p><p>three</p>") == "one two three"
+    for name in ("button-group", "video-player"):
+        assert main_text(f"<{name}><p>one</p></{name}><p>two</p>") == "one two"
+
+
 def test_broken_pages():
     assert main_text("") == "" and main_text("just text <b>here</b>") == "just text here"
     assert main_text('<p title="a<b>c">q</p>') == "q" and main_text("<p>a<!-- never closed") == "a"
