@@ -12,10 +12,13 @@ from carelake.llm import (
     html_text,
     language,
     licences,
+    passages,
     pieces,
     quality,
+    repetitions,
     simhash,
     token_counts,
+    whitening,
 )
 
 GOOD_ENOUGH = 0.7
@@ -100,3 +103,35 @@ def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
                         number(credentials.HEX).alias("n_hex"),
                         F.sha2(credentials.span_text(certain), 256).alias("base_sha256"),
                         credentials.span_text(F.col("spans")).alias("spans"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding, one row each, with how good the whitening is."""
+    vectors = _table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*[F.lit(e) for e in model.explained]) if model and model.explained else F.array().cast("array<double>")
+    parts = whitening.whiten(vectors, model).select(
+        "vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("place", "part"))
+    return parts.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "part.whitened", "part.explained",
+        F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How much every document repeats itself: its runs, the longest of them, and the text without repetitions."""
+    found = repetitions.collapse_repetitions(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document are copied from earlier text, and a digest of the rest."""
+    left = passages.remove_copied_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
