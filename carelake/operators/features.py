@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions import parse_float32
 from carelake.operators.cohort import kept_admissions, label_recurrence
 from carelake.operators.ranking import materialize
-from carelake.specs import FEATURE_SPECS, GOLD_KEY, FeatureSpec
+from carelake.specs import FEATURE_SPECS, GOLD_IDS, GOLD_KEY, FeatureSpec
 
 GOLD_FIXED = ("subject_id", "hadm_id", "admission_type", "insurance", "religion",
               "marital_status", "ethnicity", "gender", "age", "readmission_30")
@@ -81,15 +81,22 @@ def attach(base: DataFrame, aggregate_df: DataFrame, columns: Sequence[str], key
     return joined.fillna(fill, subset=list(columns))
 
 
+def _named(column: str) -> Column:
+    """``column`` under its lower-case name, ids as numbers."""
+    return (F.col(column).cast("bigint") if column in GOLD_IDS else F.col(column)).alias(column)
+
+
 def labelled_cohort(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Kept admissions with age, next admission, gap and 30-day label.
 
     The next admission is found from the rows and from a summary of them, so the
-    cohort is written once, with the columns it needs, and read from there.
+    cohort is written once, with the columns it needs, and read from there. Column
+    names may have any case, and ids may be text, as in a CSV export.
     """
-    columns = [c for c in tables["admissions"].columns if c in _COHORT_COLUMNS]
-    kept = kept_admissions(tables["admissions"].select(*columns), tables["patients"])
-    return label_recurrence(materialize(kept.drop("dob")))
+    present = {c.lower() for c in tables["admissions"].columns}
+    admissions = tables["admissions"].select(*[_named(c) for c in _COHORT_COLUMNS if c in present])
+    patients = tables["patients"].select(*[_named(c) for c in ("subject_id", "gender", "dob")])
+    return label_recurrence(materialize(kept_admissions(admissions, patients).drop("dob")))
 
 
 def build_features(tables: Mapping[str, DataFrame], specs: Sequence[FeatureSpec] = FEATURE_SPECS) -> DataFrame:

@@ -17,6 +17,9 @@ from carelake.sources import layers, tables, topics
 from carelake.sources.workspace import fresh_path
 from carelake.streaming import jobs, sinks
 
+# Files of a stored log that a stream reads at a time, so that old request ids leave its state on the way.
+FILES_PER_BATCH = 64
+
 
 def export_allowlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine allow-listed admission columns of the 100 admissions with the smallest id."""
@@ -55,7 +58,8 @@ def admission_type_running_counts(spark: SparkSession, source_dir: str) -> DataF
 def _window_stream(spark: SparkSession, source_dir: str, name: str, count, columns) -> DataFrame:
     """Counts per window from the request log read as a stream, open windows included."""
     root = fresh_path(spark, name)
-    query = jobs.start_windows(_table_stream(spark, source_dir, "request_log"), count, f"{root}/sink", f"{root}/checkpoint")
+    stream = _table_stream(spark, source_dir, "request_log", max_files_per_trigger=FILES_PER_BATCH)
+    query = jobs.start_windows(stream, count, f"{root}/sink", f"{root}/checkpoint")
     jobs.run_until_drained(query)
     log = tables.read_table(spark, source_dir, "request_log")
     return jobs.with_open_windows(f"{root}/sink", log, count, columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,25 +24,24 @@ class MissingTableError(FileNotFoundError):
 
 
 @contextlib.contextmanager
-def legacy_calendar(spark: SparkSession):
-    """Write Parquet timestamps with the hybrid Julian/Gregorian calendar.
+def in_legacy_calendar(df: DataFrame):
+    """``df`` in a session that writes Parquet timestamps with the hybrid Julian/Gregorian calendar.
 
-    Files written inside the block carry a marker that makes every later read
-    rebase them back, so very old values (masked birth dates centuries before
-    admission) round-trip exactly. The session settings are restored on exit,
-    so later writes use the default.
+    Files written from it carry a marker that makes every later read rebase them
+    back, so very old values (masked birth dates centuries before admission)
+    round-trip exactly. The settings belong to that session alone: writes that run
+    at the same time elsewhere keep the default.
     """
-    saved = {k: spark.conf.get(k, None) for k in _REBASE_WRITE_CONFS}
+    own = df.sparkSession.newSession()
+    own.conf.set("spark.sql.session.timeZone", df.sparkSession.conf.get("spark.sql.session.timeZone"))
     for k in _REBASE_WRITE_CONFS:
-        spark.conf.set(k, "LEGACY")
+        own.conf.set(k, "LEGACY")
+    name = f"legacy_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
     try:
-        yield
+        yield own.table(f"global_temp.{name}")
     finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        own.catalog.dropGlobalTempView(name)
 
 
 def write_layer(df: DataFrame, path: str, mode: str = "once", partition_by=None,
@@ -64,13 +64,10 @@ def write_layer(df: DataFrame, path: str, mode: str = "once", partition_by=None,
         save_mode = "overwrite"
     else:
         raise ValueError(f"unknown write mode {mode!r}")
-    writer = df.write.mode(save_mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if rebase.upper() == "LEGACY":
-        with legacy_calendar(spark):
-            writer.parquet(path)
-    else:
+    with in_legacy_calendar(df) if rebase.upper() == "LEGACY" else contextlib.nullcontext(df) as rows:
+        writer = rows.write.mode(save_mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
     return True
 

@@ -10,15 +10,28 @@ from pyspark.sql import functions as F
 LINEAGE_COLUMNS = ("bronze_ingestion_timestamp", "bronze_source_file", "bronze_table_name")
 
 
-def read_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the CSV file holds a line break.
+
+    Such a line has an odd number of quotes, as doubled quotes count twice. The
+    lines are read by many tasks, which stop at the first one found.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def read_raw(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read header CSV (plain or gzip) with every column as text.
 
     Schema inference stays off, so codes keep their leading zeros. Rows that
     are too short are padded with nulls and longer ones cut to the header's
     width; empty fields are null. Doubled quotes inside a quoted field are one
-    quote, and with ``multiline`` a quoted field may hold line breaks (such
-    files are read whole per file, as gzip files are anyway).
+    quote, and with ``multiline`` a quoted field may hold line breaks. Such a file
+    is read by a single task, as gzip files are anyway, so by default a plain file
+    is read that way only if it has such fields.
     """
+    if multiline is None:
+        multiline = path.lower().endswith(".gz") or has_broken_lines(spark, path)
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)

@@ -104,7 +104,7 @@ def start_admission_ingest(events: DataFrame, root: str, checkpoint: str, availa
     """Sort messages into ``<root>/changes`` and ``<root>/quarantine``, batch by batch.
 
     A message is usable when it names an admission. Each batch keeps the newest
-    message per admission; ``current_admissions`` merges the batches. Rewriting a
+    message per admission; ``newest_admissions`` merges the batches. Rewriting a
     batch after a failure replaces exactly its own folders.
     """
     changes, quarantine = versioned_writer(f"{root}/changes"), versioned_writer(f"{root}/quarantine")
