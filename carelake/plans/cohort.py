@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from carelake.operators import cohort as co
 from carelake.operators import features as fe
 from carelake.operators import history as hi
+from carelake.operators import survival
+from carelake.functions.columns import parse_time
+from carelake.operators.intervals import latest_holder
 from carelake.plans.gold import gold_from_sources, typed_sources
 from carelake.sources import tables
 from carelake.specs import FEATURE_SPECS, LABEL
@@ -82,6 +85,20 @@ def admission_lab_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return hi.lab_profile(tables.read_table(spark, source_dir, "labevents"), tables.read_table(spark, source_dir, "lab_items"))
 
 
+def unlinked_lab_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stay during which each laboratory result without an admission id was taken."""
+    labs = tables.read_table(spark, source_dir, "labevents").where("hadm_id IS NULL").select(
+        "row_id", "subject_id", parse_time("charttime").alias("charttime"))
+    stays = typed_sources(spark, source_dir, ("admissions",))["admissions"]
+    return latest_holder(labs, stays, "subject_id", "charttime", "admittime", "dischtime", "hadm_id")
+
+
+def readmission_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of discharged patients not yet readmitted, day by day."""
+    t = typed_sources(spark, source_dir, ("admissions", "patients"))
+    return survival.product_limit(survival.follow_up(fe.labelled_cohort(t), t["patients"]))
+
+
 def _child_count(spark: SparkSession, source_dir: str, table: str, names) -> DataFrame:
     specs = [s for n in names for s in _spec(n)]
     return fe.aggregate(tables.read_table(spark, source_dir, table), specs)
@@ -235,3 +252,33 @@ SELECT CAST(count(*) FILTER (WHERE readmission_30 = 0) AS BIGINT) AS negatives,
             ELSE count(*) FILTER (WHERE readmission_30 = 0) / count(*) FILTER (WHERE readmission_30 = 1) END AS ratio
 FROM gold
 """
+
+UNLINKED_LAB_STAYS_SQL = """
+WITH stay AS (
+  SELECT hadm_id, subject_id, try_strptime(admittime, '%Y-%m-%d %H:%M:%S') AS admittime,
+         try_strptime(dischtime, '%Y-%m-%d %H:%M:%S') AS dischtime FROM admissions
+), lab AS (
+  SELECT DISTINCT row_id, subject_id, try_strptime(charttime, '%Y-%m-%d %H:%M:%S') AS charttime
+  FROM labevents WHERE hadm_id IS NULL
+)
+SELECT l.row_id, l.subject_id, l.charttime, max_by(s.hadm_id, (s.admittime, s.hadm_id)) AS hadm_id
+FROM lab l LEFT JOIN stay s ON l.subject_id = s.subject_id AND l.charttime BETWEEN s.admittime AND s.dischtime
+GROUP BY ALL
+"""
+
+READMISSION_CURVE_SQL = COHORT_SQL.rstrip() + """
+, ended AS (
+  SELECT max(greatest(admittime, dischtime)) AS last FROM cohort
+), followed AS (
+  SELECT next_admittime IS NOT NULL AS again, CASE WHEN next_admittime IS NOT NULL THEN days_to_next_admit
+    ELSE greatest(0, date_diff('day', CAST(dischtime AS DATE),
+      CAST(least(try_strptime(p.dod, '%Y-%m-%d %H:%M:%S'), last) AS DATE))) END AS day
+  FROM cohort c JOIN patients p ON c.subject_id = p.subject_id, ended WHERE dischtime IS NOT NULL
+), days AS (
+  SELECT CAST(day AS INTEGER) AS day, count(*) FILTER (WHERE again) AS readmitted, count(*) FILTER (WHERE NOT again) AS censored
+  FROM followed WHERE day >= 0 GROUP BY 1
+), risk AS (
+  SELECT *, CAST(sum(readmitted + censored) OVER (ORDER BY day DESC) AS BIGINT) AS at_risk FROM days
+)
+SELECT day, at_risk, readmitted, censored, product(1 - readmitted / at_risk) OVER (ORDER BY day) AS not_readmitted FROM risk
+"""
