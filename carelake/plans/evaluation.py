@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import evaluation as ev
+from carelake.operators.calibration import calibrate
+from carelake.operators.resampling import redrawn_auc
 from carelake.sources import tables
 from carelake.specs import GROUPED_GRID
 
@@ -57,6 +60,22 @@ def roc_auc_binned(spark: SparkSession, source_dir: str) -> DataFrame:
     return ev.roc_auc_binned(_scores(spark, source_dir), 1000, BY_MODEL)
 
 
+def score_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calibrated readmission probability of every score a model has logged."""
+    found = calibrate(_scores(spark, source_dir), "model_name")
+    return found.withColumnsRenamed({"rows": "scored_rows", "positives": "readmitted"})
+
+
+def auc_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's ROC-AUC with its 95 % confidence interval."""
+    scores = tables.read_table(spark, source_dir, "model_scores").select("model_name", "hadm_id", "score", "label")
+    areas = ev.curve_areas(scores, BY_MODEL).select("model_name", "roc_auc")
+    defined = F.col("roc_auc").isNotNull()
+    return redrawn_auc(scores, "model_name").join(areas, "model_name").select(
+        "model_name", F.col("stays").alias("admissions"), "roc_auc",
+        F.when(defined, F.col("lower")).alias("lower"), F.when(defined, F.col("upper")).alias("upper"))
+
+
 # Plain-SQL statements of the same metrics over model_scores (DuckDB dialect).
 _SWEEP_CTES = """
 WITH s AS (SELECT model_name, model_version, score, label FROM model_scores WHERE score IS NOT NULL),

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.operators import bursts
 from carelake.operators import monitoring as mo
+from carelake.operators.shifts import level_shifts
 from carelake.sources import tables
 
 # Instant at which the request counters are read.
@@ -47,6 +50,19 @@ def latency_p95_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return mo.latency_quantile_approx(_log(spark, source_dir))
 
 
+def error_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each endpoint's bursts of error replies, five quiet minutes apart."""
+    return bursts.error_bursts(_log(spark, source_dir))
+
+
+def latency_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The levels of each endpoint's latency, on a logarithmic scale, and when each began."""
+    timed = mo.distinct_requests(_log(spark, source_dir), "endpoint", "latency_ms", where=F.col("latency_ms") > 0)
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    levels = level_shifts(timed.withColumn("x", F.ln("latency_ms")), "endpoint", F.struct("ts", "request_id"), "x", "ts", hour)
+    return levels.select("endpoint", "level", "started_at", F.col("rows").alias("requests"), F.exp("mean").alias("typical_ms"))
+
+
 # Plain-SQL statements of the same summaries (DuckDB dialect).
 _SUMMARY_BODY = """
   count(*) AS total, count(*) FILTER (WHERE status = 200) AS success,
@@ -113,3 +129,14 @@ SELECT 'in_flight', endpoint, CAST(NULL AS INTEGER),
        count(*) FILTER (WHERE epoch_us(ts) <= (SELECT as_of_us FROM t) AND epoch_us(ts) + latency_ms * 1000 > (SELECT as_of_us FROM t))
 FROM d GROUP BY endpoint
 """
+
+ERROR_BURSTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM request_log),
+e AS (SELECT *, lag(ts) OVER (PARTITION BY endpoint ORDER BY ts) AS before FROM d WHERE status BETWEEN 400 AND 599),
+b AS (SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY endpoint ORDER BY ts) AS burst FROM e),
+g AS (SELECT endpoint, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS errors FROM b GROUP BY endpoint, burst),
+r AS (SELECT g.*, (SELECT count(*) FROM d WHERE d.endpoint = g.endpoint AND d.ts BETWEEN g.started_at AND g.ended_at) AS requests
+      FROM g)
+SELECT *, errors / requests AS error_share FROM r
+"""
