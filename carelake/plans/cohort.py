@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import cohort as co
+from carelake.operators import diagnoses as dg
 from carelake.operators import features as fe
 from carelake.operators import history as hi
 from carelake.operators import survival
@@ -99,6 +100,20 @@ def readmission_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return survival.product_limit(survival.follow_up(fe.labelled_cohort(t), t["patients"]))
 
 
+def diagnosis_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Combinations of diagnoses that are common before a readmission, and how often they lead to one."""
+    codes = dg.code_sets(tables.read_table(spark, source_dir, "diagnoses_icd"))
+    labelled = _labelled(spark, source_dir).select("hadm_id", (F.col(LABEL) == 1).alias("readmitted"))
+    stays = labelled.join(codes, "hadm_id", "left").withColumn("codes", F.coalesce("codes", F.array().cast("array<string>")))
+    return dg.frequent_sets(stays)
+
+
+def similar_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Another patient's most similar admission by diagnosis codes, as a matched case."""
+    admissions = tables.read_table(spark, source_dir, "admissions").select("hadm_id", "subject_id")
+    return dg.most_similar(admissions.join(dg.code_sets(tables.read_table(spark, source_dir, "diagnoses_icd")), "hadm_id"))
+
+
 def _child_count(spark: SparkSession, source_dir: str, table: str, names) -> DataFrame:
     specs = [s for n in names for s in _spec(n)]
     return fe.aggregate(tables.read_table(spark, source_dir, table), specs)

@@ -334,6 +334,13 @@ def train_numeric(gold: DataFrame, bundle_path: str | None = None, runs_path: st
     return out
 
 
+def fit_logistic(train: DataFrame, max_iter: int = 100, reg: float = 0.1):
+    """The grouped preset's feature preparation and logistic regression, fitted on ``train``."""
+    pipe = prep.assembled_pipeline(scale=True).fit(train)
+    lr = estimator("logistic", maxIter=max_iter, regParam=reg, elasticNetParam=0.0).fit(pipe.transform(train))
+    return pipe, lr
+
+
 def logistic_coefficients(gold: DataFrame, max_iter: int = 100, reg: float = 0.1) -> DataFrame:
     """The grouped preset's logistic regression fitted on the patient-split training rows.
 
@@ -342,8 +349,7 @@ def logistic_coefficients(gold: DataFrame, max_iter: int = 100, reg: float = 0.1
     """
     spark = gold.sparkSession
     train = splits.split_by_group(gold).where("is_train").withColumn("label", F.col(LABEL).cast("double"))
-    pipe = prep.assembled_pipeline(scale=True).fit(train)
-    lr = estimator("logistic", maxIter=max_iter, regParam=reg, elasticNetParam=0.0).fit(pipe.transform(train))
+    pipe, lr = fit_logistic(train, max_iter, reg)
     names = prep.slot_names(pipe)
     rows = [(i, n, float(c)) for i, (n, c) in enumerate(zip(names, lr.coefficients.toArray()))]
     rows.append((-1, "intercept", float(lr.intercept)))

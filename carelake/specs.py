@@ -31,6 +31,9 @@ SILVER_TIME_COLUMNS = {
     "icustays": ("intime", "outtime"),
 }
 
+# The table in which each id has its record.
+KEY_TABLES = {"subject_id": "patients", "hadm_id": "admissions", "icustay_id": "icustays", "itemid": "lab_items"}
+
 # Layout of every clinical time value in the raw exports.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
