@@ -7,42 +7,53 @@ whose two best sizes lie close together are marked as uncertain.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_DOCUMENTS = 64
-SAMPLE_CHARACTERS = 1700
+SAMPLE_PASSAGES = 64
+PASSAGE_CHARACTERS = 1700
+#: Languages that are learned; if more are named, the most frequent ones.
+LANGUAGES = 256
 LEAST_MARGIN = 0.02
 BLOCK_BYTES = 2048
 LEVEL = 6  # lower levels hardly use the dictionary for short texts
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+_SPREAD = 32
 
 
 def language_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang",
-                          documents: int = SAMPLE_DOCUMENTS,
-                          characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:
-    """Sample text per language, at most ``documents`` excerpts of ``characters``.
-
-    The documents are those with the smallest text hashes, so the choice depends
-    on nothing but the rows. Copies of a text count once. Rows without text or
-    language are ignored.
+                          passages: int = SAMPLE_PASSAGES, characters: int = PASSAGE_CHARACTERS,
+                          languages: int = LANGUAGES) -> dict[str, bytes]:
+    """Sample text per language: ``passages`` of at most ``characters`` each.
+
+    Whole texts are cut into passages, and those with the smallest hashes are taken,
+    so the choice depends on nothing but the rows. Copies of a passage count once.
+    Rows without text or language are ignored. At most ``languages`` are learned, the
+    most frequent ones, which bounds what reaches the driver also when the column
+    holds other things than languages.
     """
-    texts = (labelled.where(labelled[lang].isNotNull() & (F.length(labelled[text]) > 0))
-             .select(labelled[lang].alias("lang"), labelled[text].alias("text"), F.xxhash64(labelled[text]).alias("hash")))
-    order = Window.partitionBy("lang").orderBy("hash")
-    chosen = (texts.select("lang", "hash").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents))
-    excerpts = (texts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "place")
-                .agg(F.min(F.left("text", F.lit(characters))).alias("excerpt")))
+    texts = labelled.where(labelled[lang].isNotNull() & (F.length(labelled[text]) > 0)).select(
+        labelled[lang].alias("lang"), labelled[text].alias("text"))
+    known = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).select("lang")
+    cut = F.regexp_extract_all("text", F.lit("(?s).{1,%d}" % characters), F.lit(0))
+    pieces = texts.join(F.broadcast(known), "lang").select("lang", F.explode(cut).alias("passage")).withColumn(
+        "hash", F.xxhash64("passage"))
+    # A frequent language is ranked in parts first, so that no task gets the best of every partition.
+    chosen = pieces.select("lang", "hash").distinct().withColumn("part", F.pmod("hash", F.lit(_SPREAD)))
+    for group in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("place", place).where(F.col("place") <= passages)
+    samples = (pieces.join(F.broadcast(chosen.select("lang", "hash", "place")), ["lang", "hash"])
+               .groupBy("lang", "place").agg(F.min("passage").alias("passage")))
     found: dict[str, list[str]] = {}
-    for row in excerpts.orderBy("lang", "place").collect():
-        found.setdefault(row.lang, []).append(row.excerpt)
+    for row in samples.orderBy("lang", "place").collect():
+        found.setdefault(row.lang, []).append(row.passage)
     return {k: _raw("\n".join(v)) for k, v in found.items()}
 
 

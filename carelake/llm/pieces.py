@@ -30,8 +30,8 @@ from carelake.sources import workspace
 MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 32_768
 SPACE = "▁"
-REMEMBERED_PAIRS = 250_000
-REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 100_000
+REMEMBERED_WORDS = 100_000
 LONGEST_REMEMBERED = 40
 _EDGE = 0  # the state at both ends of a document
 
@@ -96,10 +96,13 @@ class PieceEncoder:
                 del known[word]
         return out
 
+    def content(self, ids) -> bytes:
+        """What a run's ids stand for, the space that every document begins with included."""
+        return b"".join(map(self._texts.__getitem__, np.asarray(ids).tolist()))
+
     def decode(self, ids) -> str:
         """The text of a whole document's ids."""
-        raw = b"".join(map(self._texts.__getitem__, np.asarray(ids).tolist()))
-        return raw.removeprefix(b" ").decode("utf-8", "replace")
+        return self.content(ids).removeprefix(b" ").decode("utf-8", "replace")
 
     def _is_piece(self, run: str) -> bool:
         return len(run) == 1 or run in self._pieces
@@ -225,10 +228,13 @@ def encode_documents(docs: DataFrame, content: bytes, text: str = "text", doc_id
     def settle(documents: pd.Series) -> pd.Series:
         return documents.map(lambda ms: settle_cuts([[(e["s"], e["t"]) for e in m["matrix"]] for m in ms]))
 
-    @F.pandas_udf("array<int>")
-    def encode_between(part: pd.DataFrame, before: pd.Series, after: pd.Series) -> pd.Series:
-        return pd.Series([_encoder(model.value).encode(t[a + s % 256:b + e % 256]) for t, a, b, s, e in zip(
-            part["text"], part["start"], part["end"], before, after)], dtype=object)
+    @F.pandas_udf("pieces array<int>, content binary")
+    def encode_between(part: pd.DataFrame, before: pd.Series, after: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(model.value)
+        pieces = [encoder.encode(t[a + s % 256:b + e % 256]) for t, a, b, s, e in zip(
+            part["text"], part["start"], part["end"], before, after)]
+        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object),
+                             "content": pd.Series([encoder.content(p) if check else None for p in pieces], dtype=object)})
 
     giant = F.length(whole) >= chunk
     direct = docs.where(~giant).select(docs[doc_id].alias("doc_id"), encode(whole).alias("out")).select("doc_id", "out.*")
@@ -240,12 +246,14 @@ def encode_documents(docs: DataFrame, content: bytes, text: str = "text", doc_id
             .agg(F.array_sort(F.collect_list(F.struct("chunk", "matrix"))).alias("matrices"))
             .select("row", settle("matrices").alias("cuts")))
     encoded = parts.join(cuts, "row").select("row", "doc_id", "chunk", encode_between(
-        "part", F.get("cuts", F.col("chunk")), F.get("cuts", F.col("chunk") + 1)).alias("pieces"))
+        "part", F.get("cuts", F.col("chunk")), F.get("cuts", F.col("chunk") + 1)).alias("part")).select("row", "doc_id", "chunk", "part.*")
     joined = encoded.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(
-        F.collect_list(F.struct("chunk", "pieces"))).alias("parts"))
-    long = joined.select("doc_id", F.flatten("parts.pieces").alias("pieces"))
-    digest = F.sha2(decode_pieces(F.col("pieces"), content, docs.sparkSession), 256) if check else F.lit(None).cast("string")
-    result = direct.unionByName(long.withColumn("decoded_sha256", digest))
+        F.collect_list(F.struct("chunk", "pieces", F.col("content").cast("string").alias("content")))).alias("parts"))
+    # A character may be split between chunks, so their bytes are joined before they are read as text.
+    decoded = F.substring(F.array_join("parts.content", ""), 2, 2**31 - 1)
+    long = joined.select("doc_id", F.flatten("parts.pieces").alias("pieces"),
+                         (F.sha2(decoded, 256) if check else F.lit(None).cast("string")).alias("decoded_sha256"))
+    result = direct.unionByName(long)
     return result if check else result.drop("decoded_sha256")
 
 

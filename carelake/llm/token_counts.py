@@ -9,6 +9,7 @@ the tokenizer, and their counts are remembered while the Python worker lives.
 from __future__ import annotations
 
 import os
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -23,11 +24,18 @@ REMEMBERED_WORDS = 1_000_000
 
 # How the tokenizer cuts a normalised text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Scripts and letters of the newest Unicode versions, which Python and the
-# tokenizer may class differently. Texts with them are encoded whole.
-NEW_CHARACTERS = regex.compile(
-    "[Ᲊ-᲏Ɤ-Ƛ\U00010d40-\U00010d8f\U00011de0-\U00011def"
-    "\U00012400-\U0001268f\U00016ea0-\U00016eff\U00016ff0-\U00016fff]")
+
+
+def _unassigned() -> str:
+    """A pattern for characters that Python's Unicode tables lack and the tokenizer may know."""
+    ranges: list[list[int]] = []
+    for code in range(sys.maxunicode + 1):
+        if unicodedata.category(chr(code)) == "Cn":
+            if ranges and ranges[-1][1] == code - 1:
+                ranges[-1][1] = code
+            else:
+                ranges.append([code, code])
+    return "[" + "".join(f"\\U{low:08x}-\\U{high:08x}" for low, high in ranges) + "]"
 
 
 def tokenizer_definition(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -45,6 +53,7 @@ class TokenCounter:
         self._tokenizer = Tokenizer.from_str(definition)
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = regex.compile("|".join(map(regex.escape, special))) if special else None
+        self._unassigned = regex.compile(_unassigned())
         self._single = self._whole_tokens()
         self._sizes = dict(self._single)
 
@@ -66,8 +75,11 @@ class TokenCounter:
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def count(self, text: str) -> int:
-        if NEW_CHARACTERS.search(text):
-            return self._encoded_sizes([text])[0]
+        if not text.isascii():
+            once = self._normalised(text)
+            # Words are normalised again when they are encoded, which must not change them.
+            if self._normalised(once) != once or self._unassigned.search(text):
+                return self._encoded_sizes([text])[0]
         if self._special is None:
             return self._count_plain(text)
         parts = self._special.split(text)

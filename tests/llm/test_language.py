@@ -31,7 +31,7 @@ def test_odd_rows(spark):
     assert language.identify_language(docs.limit(0), samples).count() == 0
 
 
-@pytest.mark.parametrize("text, score", [("the dog", 1.0), ("1", 0.0)])
+@pytest.mark.parametrize("text, score", [("the dog", 1.0), ("1", 0.0), ("½ ²", 0.0)])
 def test_one_language(text, score):
     assert language.compare_languages(text, (("en", b"the dog and the cat"),))[1] == score
 
@@ -39,5 +39,13 @@ def test_one_language(text, score):
 def test_copies_take_one_place(spark):
     rows = [(f"text {i}", "en") for i in range(20) for _ in range(30)]
     learned = spark.createDataFrame(rows, "text string, lang string")
-    sample = language.language_dictionaries(learned, documents=15)["en"].decode().split("\n")
+    sample = language.language_dictionaries(learned, passages=15)["en"].decode().split("\n")
     assert len(sample) == len(set(sample)) == 15
+
+
+def test_whole_texts_are_learned_from_and_languages_are_bounded(spark):
+    text = "".join(f"{i:04d} " for i in range(400))
+    learned = spark.createDataFrame([(text, "en"), ("ein text", "de"), ("noch ein text", "de"), ("x", "junk")], "text string, lang string")
+    samples = language.language_dictionaries(learned, characters=100)
+    assert sorted(samples["en"].decode().replace("\n", "").split()) == text.split()
+    assert sorted(language.language_dictionaries(learned, languages=2)) == ["de", "en"]

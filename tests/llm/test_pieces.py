@@ -1,5 +1,6 @@
 import os
 import random
+from hashlib import sha256
 
 import pytest
 
@@ -44,6 +45,15 @@ def test_round_trip_and_odd_rows(spark, content):
     assert pieces.encode_documents(docs.limit(0), content).count() == 0
 
 
+def test_digests_are_those_of_the_texts(spark, content):
+    texts = [t or "" for t in _texts()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for chunk in (64, 32_768):
+        got = {r.doc_id: r.decoded_sha256 for r in pieces.encode_documents(docs, content, chunk=chunk, check=True).collect()}
+        # The model reads its mark for spaces as a space.
+        assert got == {i: sha256(t.replace(pieces.SPACE, " ").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
 def test_composition_is_associative():
     a, b, c = [(0, 1), (0, 2)], [(1, 3), (2, 4), (2, 5)], [(3, 0), (5, 0)]
     assert set(pieces.compose(pieces.compose(a, b), c)) == set(pieces.compose(a, pieces.compose(b, c)))
