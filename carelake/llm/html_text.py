@@ -10,6 +10,7 @@ nearest decided block, first within their own container, then on the page.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
@@ -33,14 +34,13 @@ también una y ya
 """.split())
 
 _HIDDEN_TEXT = "script|style|noscript|template|title|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
-# A quoted value may hold "<" only if it is short, so that a page of broken tags
-# is read in linear time.
-_VALUES = r"""(?:"[^"<]*+"|'[^'<]*+'|"[^"]{0,500}+"|'[^']{0,500}+'|[^<>"'])*+"""
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){_VALUES}(?<=/)>"
-    rf"|<({_HIDDEN_TEXT})(?=[\s/>]){_VALUES}>.*?(?:</\1\s*>|\Z)"
-    rf"|<(/?)([a-z][a-z0-9:-]*)({_VALUES})>|<[/!?a-z][^<>]*+>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_HIDDEN_TAGS = frozenset(_HIDDEN_TEXT.split("|"))
+_HIDDEN_END = {tag: re.compile(rf"</{tag}\s*+>", re.I) for tag in _HIDDEN_TAGS}
+_MARK = re.compile(r"<(?:!--|(/?)([a-z][a-z0-9:-]*)(?=[\s/>\"'=])|[/!?a-z])", re.I)
+_SIMPLE = re.compile(r"[^<>]*+>")
+_VALUE_OR_END = re.compile(r"""=\s*+["']|>""")
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?""")
+_NAMING = frozenset("class id role hidden itemprop".split())
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label link mark
@@ -57,6 +57,8 @@ _LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|without)-\S+", re.I)
 _MAIN_NAMES = re.compile(
     r"(?:^|\s)(?:main|(?:main|page)?-?content|(?:article|post|entry|story)(?:-?(?:body|content|text))?|articleBody)(?:$|\s)",
     re.I)
+# Sections of a paper that are named like parts around an article.
+_PAPER_SECTIONS = re.compile(r"\s*(?:discussion|related-?works?)\s*", re.I)
 _COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies)|discussion)(?:$|[\s_-])", re.I)
 
 ASIDE, MAIN, OPEN, REMARKS = "aside", "main", "open", "remarks"
@@ -68,8 +70,11 @@ def _part(tag: str, attributes: str, around: str) -> str:
     for name, value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "hidden":
             return ASIDE
-        names += " " + value.strip("\"'")
+        if name.lower() in _NAMING:
+            names += " " + value.strip("\"'")
     names = _LAYOUT_NAMES.sub("", names)
+    if around == MAIN and tag == "section" and _PAPER_SECTIONS.fullmatch(names):
+        return MAIN
     if around == REMARKS or _COMMENT_NAMES.search(names):
         return REMARKS
     if tag in ("html", "body"):
@@ -83,8 +88,53 @@ def _part(tag: str, attributes: str, around: str) -> str:
     return around
 
 
-def page_blocks(html: str) -> list[tuple[str, str, int, float, bool]]:
-    """text, part, container, linked share and whether in a list, per block."""
+def _tag_end(html: str, at: int, failed: set[int]) -> int:
+    """Where the tag ends whose name ends at ``at``; 0 if it never does.
+
+    Quoted values may hold anything. ``failed`` remembers the values from which no
+    end was found, so a page of broken tags is read in linear time.
+    """
+    passed = []
+    while (m := _VALUE_OR_END.search(html, at)) and m.start() not in failed:
+        if m[0] == ">":
+            return m.end()
+        passed.append(m.start())
+        at = html.find(m[0][-1], m.end()) + 1 or m.end()
+    failed.update(passed)
+    return 0
+
+
+def _markup(html: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start and end of every stretch of markup; for a tag also whether it closes, its name and attributes.
+
+    An element whose content isn't text is one stretch, a comment another.
+    """
+    at, failed = 0, set()
+    while m := _MARK.search(html, at):
+        start, at, tag = m.start(), m.end(), (m[2] or "").lower()
+        if m[0] == "<!--":
+            at = html.find("-->", at) + 3
+            at = at if at > 2 else len(html)
+            yield start, at, False, "", ""
+        elif tag and (end := _tag_end(html, at, failed)):
+            attributes = html[at:end - 1]
+            if tag in _HIDDEN_TAGS and not m[1]:
+                if not (tag in ("svg", "math") and attributes.endswith("/")):
+                    closed = _HIDDEN_END[tag].search(html, end)
+                    end = closed.end() if closed else len(html)
+                tag = ""
+            at = end
+            yield start, at, bool(m[1]), tag, attributes
+        elif simple := _SIMPLE.match(html, at):
+            at = simple.end()
+            yield start, at, False, "", ""
+
+
+def page_blocks(html: str, forms: bool = True) -> list[tuple[str, str, int, float, bool]]:
+    """text, part, container, linked share and whether in a list, per block.
+
+    Without ``forms`` the form element is a container like any other.
+    """
     blocks = []
     stack = [("", OPEN, 0)]
     pieces: list[str] = []
@@ -106,20 +156,21 @@ def page_blocks(html: str) -> list[tuple[str, str, int, float, bool]]:
             if links:
                 linked.append(text)
 
-    for m in _MARKUP.finditer(html):
-        add(html[at:m.start()])
-        at = m.end()
-        if not m[3]:
+    for start, end, closes, tag, attributes in _markup(html):
+        add(html[at:start])
+        at = end
+        if not tag:
             continue
-        tag = m[3].lower()
+        if tag == "form" and not forms:
+            tag = "div"
         if tag == "a":
-            links = 0 if m[2] else 1
+            links = 0 if closes else 1
         if tag == "br":
             pieces.append(" ")
         elif tag in _INLINE:
-            if not m[2] and tag not in _VOID and m[4] and _part(tag, m[4], OPEN) in (ASIDE, REMARKS):
-                stack.append((tag, _part(tag, m[4], stack[-1][1]), stack[-1][2]))
-            elif m[2] and stack[-1][0] == tag:
+            if not closes and tag not in _VOID and attributes and _part(tag, attributes, OPEN) in (ASIDE, REMARKS):
+                stack.append((tag, _part(tag, attributes, stack[-1][1]), stack[-1][2]))
+            elif closes and stack[-1][0] == tag:
                 close_block()
                 stack.pop()
         else:
@@ -127,7 +178,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int, float, bool]]:
             links = 0
             if tag in _VOID:
                 continue
-            if m[2]:
+            if closes:
                 opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if opened:
                     del stack[opened:]
@@ -135,7 +186,7 @@ def page_blocks(html: str) -> list[tuple[str, str, int, float, bool]]:
                 if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and stack[-1][0] == tag:
                     stack.pop()  # the end tag of these may be left out
                 containers += 1
-                stack.append((tag, _part(tag, m[4], stack[-1][1]), containers))
+                stack.append((tag, _part(tag, attributes, stack[-1][1]), containers))
     add(html[at:])
     close_block()
     return blocks
@@ -171,10 +222,17 @@ def _inherit(labels: list[bool | None], groups: list[int]) -> list[bool | None]:
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in order, joined by one space.
 
-    A page on which nothing can be decided is taken whole.
+    A page on which nothing can be decided is taken whole. If all text lies in forms
+    and their like, and some of it reads like main text, the page is one big form, as
+    some servers send them, and is read as if it had none.
     """
+    def judged(blocks):
+        return [_judge(text, part, linked, in_list) for text, part, _, linked, in_list in blocks]
+
     blocks = page_blocks(html)
-    labels = [_judge(text, part, linked, in_list) for text, part, _, linked, in_list in blocks]
+    if all(part == ASIDE for _, part, *_ in blocks) and any(judged(inside := page_blocks(html, forms=False))):
+        blocks = inside
+    labels = judged(blocks)
     labels = _inherit(labels, [b[2] for b in blocks])
     labels = _inherit(labels, [0] * len(blocks))
     return " ".join(b[0] for b, label in zip(blocks, labels) if label is not False)

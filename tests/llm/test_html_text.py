@@ -28,11 +28,25 @@ def test_only_hidden_elements_hide_text():
         assert main_text(f"<{name}><p>one</p></{name}><p>two</p>") == "one two"
 
 
+def test_values_are_no_markup():
+    tags = "<i>x</i>" * 100
+    assert main_text(f'<p data-x="{tags}">one</p><p title="x hidden y">two</p>') == "one two"
+    assert main_text(f'<article><p title="x hidden y">{STORY}</p><p hidden>no</p></article>') == STORY
+
+
+def test_parts_that_only_look_like_surroundings():
+    page = f'<body><form action="/"><nav><a href="/">Menu</a></nav><div><p>{STORY}</p></div></form></body>'
+    assert main_text(page) == STORY
+    assert main_text("<body><nav>Menu</nav><form>Name <input></form></body>") == ""
+    for name in ("discussion", "related-work"):
+        assert main_text(f'<article><p>One.</p><section id="{name}"><p>{STORY}</p></section></article>') == f"One. {STORY}"
+
+
 def test_broken_pages():
     assert main_text("") == "" and main_text("just text <b>here</b>") == "just text here"
     assert main_text('<p title="a<b>c">q</p>') == "q" and main_text("<p>a<!-- never closed") == "a"
     began = time.time()
-    for part in ("<a b='", "<div>", "<!-", "<script>", '<p class="ad"', "<li>x"):
+    for part in ("<a b='", "<div>", "<!-", "<script>", '<p class="ad"', "<li>x", '<a b=">"', "<a b='>\"' c=\"'"):
         main_text(part * 20_000)
     assert time.time() - began < 30
 
