@@ -16,14 +16,17 @@ Documents of one chunk need no matrix and are encoded directly.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelake.sources import workspace
 
@@ -33,6 +36,8 @@ SPACE = "▁"
 REMEMBERED_PAIRS = 100_000
 REMEMBERED_WORDS = 100_000
 LONGEST_REMEMBERED = 40
+#: Documents whose pieces are held in memory at a time.
+ROWS_AT_ONCE = 256
 _EDGE = 0  # the state at both ends of a document
 
 Matrix = list[tuple[int, int]]
@@ -200,12 +205,17 @@ def encode_documents(docs: DataFrame, content: bytes, text: str = "text", doc_id
     model = docs.sparkSession.sparkContext.broadcast(content)
     whole = F.coalesce(docs[text], F.lit(""))
 
-    @F.pandas_udf("pieces array<int>, decoded_sha256 string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value)
-        pieces = [encoder.encode(_mark(t)) for t in texts]
-        digests = [sha256(encoder.decode(p).encode()).hexdigest() if check else None for p in pieces]
-        return pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "decoded_sha256": pd.Series(digests, dtype=object)})
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                pieces = [encoder.encode(_mark(t)) for t in rows.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, pieces)])
+                digests = [sha256(encoder.decode(p).encode()).hexdigest() if check else None for p in pieces]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(pieces))),
+                     pa.array(digests, pa.string())], names=["doc_id", "pieces", "decoded_sha256"])
 
     @F.pandas_udf("array<struct<text: string, start: int, end: int, last: boolean>>")
     def cut(texts: pd.Series) -> pd.Series:
@@ -237,7 +247,9 @@ def encode_documents(docs: DataFrame, content: bytes, text: str = "text", doc_id
                              "content": pd.Series([encoder.content(p) if check else None for p in pieces], dtype=object)})
 
     giant = F.length(whole) >= chunk
-    direct = docs.where(~giant).select(docs[doc_id].alias("doc_id"), encode(whole).alias("out")).select("doc_id", "out.*")
+    short = docs.where(~giant).select(docs[doc_id].alias("doc_id"), whole.alias("text"))
+    direct = short.mapInArrow(encode, T.StructType([
+        short.schema["doc_id"], T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("decoded_sha256", T.StringType())]))
     parts = (docs.where(giant).select(F.monotonically_increasing_id().alias("row"), docs[doc_id].alias("doc_id"),
                                       cut(whole).alias("parts"))
              .select("row", "doc_id", F.posexplode("parts").alias("chunk", "part"))
