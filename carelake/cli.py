@@ -5,6 +5,11 @@
     spark-submit --py-files carelake.zip carelake/cli.py train --gold s3a://lake/gold/readmission_features --preset grouped \
         --bundle s3a://models/readmission --runs s3a://models/runs
     spark-submit --py-files carelake.zip carelake/cli.py score --gold ... --bundle s3a://models/readmission --out s3a://scores/today
+    spark-submit --py-files carelake.zip carelake/cli.py verify --table gold.readmission_features --path s3a://lake/gold/readmission_features
+    spark-submit --py-files carelake.zip carelake/cli.py export --source s3a://raw --format kafka \
+        --option kafka.bootstrap.servers=broker:9092 --option topic=admissions
+    spark-submit --py-files carelake.zip carelake/cli.py counts --format kafka --option kafka.bootstrap.servers=broker:9092 \
+        --option subscribe=admissions --sink s3a://lake/counts --checkpoint s3a://lake/checkpoints/counts --follow
 
 The session comes from the submitting environment; ``spark.checkpoint.dir``
 must name a folder every executor can reach.
@@ -15,7 +20,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def parser() -> argparse.ArgumentParser:
@@ -36,9 +41,42 @@ def parser() -> argparse.ArgumentParser:
     score.add_argument("--gold", required=True)
     score.add_argument("--bundle", required=True)
     score.add_argument("--out", required=True)
+    verify = sub.add_parser("verify", help="check a published table, and end with an error if it fails")
+    verify.add_argument("--table", required=True)
+    verify.add_argument("--path", default=None, help="dataset it was published from, to compare rows and columns with")
+    verify.add_argument("--provider", default=None)
+    export = sub.add_parser("export", help="publish admissions as messages to a topic")
+    export.add_argument("--source", required=True, help="folder of source tables")
+    export.add_argument("--limit", type=int, default=None, help="only so many admissions, by id")
+    counts = sub.add_parser("counts", help="keep running counts per admission type from a topic")
+    counts.add_argument("--sink", required=True)
+    ingest = sub.add_parser("ingest", help="bring a table of admissions up to date with a topic")
+    ingest.add_argument("--root", required=True, help="folder of the table, its changes and unusable messages")
+    for stream in (counts, ingest):
+        stream.add_argument("--checkpoint", required=True)
+    counts.add_argument("--follow", action="store_true", help="go on with new messages instead of stopping at the last")
+    for topic in (export, counts, ingest):
+        topic.add_argument("--format", default="kafka", help="kafka, or a file format with --option path=<folder>")
+        topic.add_argument("--option", action="append", default=[], type=_option, metavar="NAME=VALUE")
     return p
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, sign, value = text.partition("=")
+    if not sign:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _subscribe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The topic as a stream; files take their columns from what the folder holds."""
+    from carelake.sources import topics
+
+    options = dict(args.option)
+    schema = None if args.format == "kafka" else spark.read.format(args.format).load(options["path"]).schema
+    return topics.read_events(spark, args.format, schema=schema, **options)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     from carelake.plans import lake, training
 
@@ -65,6 +103,30 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         scored = bundle.score(spark.read.parquet(args.gold))
         out = scored.select("hadm_id", "risk_score", "prediction", "threshold", "model_name")
         out.write.mode("overwrite").parquet(args.out)
+    elif args.command == "verify":
+        from carelake.sources import catalog
+
+        source = spark.read.parquet(args.path) if args.path else None
+        report = catalog.verify(spark, args.table, source, args.provider)
+        report.show(truncate=False)
+        if not report.first()["passed"]:
+            raise lake.PublishError(f"{args.table} failed verification")
+    elif args.command == "export":
+        from carelake.operators import events
+        from carelake.sources import tables, topics
+
+        view = events.export_view(tables.read_table(spark, args.source, "admissions"), limit=args.limit)
+        topics.publish_events(events.encode_events(view), args.format, **dict(args.option))
+    elif args.command == "counts":
+        from carelake.streaming import jobs
+
+        query = jobs.start_running_counts(_subscribe(spark, args), args.sink, args.checkpoint, available_now=not args.follow)
+        query.awaitTermination()
+    elif args.command == "ingest":
+        from carelake.streaming import jobs
+
+        jobs.run_until_drained(jobs.start_admission_ingest(_subscribe(spark, args), args.root, args.checkpoint))
+        jobs.merge_admissions(spark, args.root)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -17,6 +17,7 @@ from carelake.operators import history as hi
 from carelake.operators import survival
 from carelake.functions.columns import parse_time
 from carelake.operators.intervals import latest_holder
+from carelake.operators.ranking import materialize
 from carelake.plans.gold import gold_from_sources, typed_sources
 from carelake.sources import tables
 from carelake.specs import FEATURE_SPECS, LABEL
@@ -78,7 +79,8 @@ def gold_exclusions(spark: SparkSession, source_dir: str) -> DataFrame:
 def admission_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The patient's earlier stays for each gold admission."""
     t = typed_sources(spark, source_dir, ("admissions", "patients"))
-    return hi.admission_history(co.kept_admissions(t["admissions"], t["patients"]))
+    kept = co.kept_admissions(t["admissions"], t["patients"])
+    return hi.admission_history(materialize(kept.select("hadm_id", "subject_id", "admittime", "dischtime")))
 
 
 def admission_lab_profile(spark: SparkSession, source_dir: str) -> DataFrame:

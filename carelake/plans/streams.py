@@ -13,7 +13,7 @@ from carelake.operators.scoring import score_requests
 from carelake.plans.gold import gold_from_sources
 from carelake.plans.preparation import materialized_gold
 from carelake.plans.training import train_grouped
-from carelake.sources import layers, tables, topics
+from carelake.sources import tables, topics
 from carelake.sources.workspace import fresh_path
 from carelake.streaming import jobs, sinks
 
@@ -85,8 +85,7 @@ def admission_topic_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_path(spark, "admission-ingest")
     query = jobs.start_admission_ingest(_table_stream(spark, source_dir, "admission_events"), root, f"{root}/checkpoint")
     jobs.run_until_drained(query)
-    layers.write_layer(jobs.newest_admissions(spark.read.parquet(f"{root}/changes")), f"{root}/admissions", mode="replace")
-    return spark.read.parquet(f"{root}/admissions")
+    return jobs.merge_admissions(spark, root)
 
 
 def score_request_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.functions.columns import to_timestamp_column
@@ -18,10 +19,14 @@ from carelake.operators.events import decode_events
 from carelake.operators.models import Bundle
 from carelake.operators.monitoring import distinct_requests, sliding_windows
 from carelake.operators.scoring import score_requests
+from carelake.sources import files
 from carelake.specs import EXPORT_COLUMNS
 from carelake.streaming.sinks import versioned_writer
 
 LATENESS = "10 minutes"
+#: Parts of the admissions table; a merge rewrites only those with changed admissions.
+TABLE_PARTS = 64
+_PART = "admission_part"
 
 
 class UndrainedStreamError(TimeoutError):
@@ -104,8 +109,8 @@ def start_admission_ingest(events: DataFrame, root: str, checkpoint: str, availa
     """Sort messages into ``<root>/changes`` and ``<root>/quarantine``, batch by batch.
 
     A message is usable when it names an admission. Each batch keeps the newest
-    message per admission; ``newest_admissions`` merges the batches. Rewriting a
-    batch after a failure replaces exactly its own folders.
+    message per admission; ``merge_admissions`` brings them into the table. Rewriting
+    a batch after a failure replaces exactly its own folders.
     """
     changes, quarantine = versioned_writer(f"{root}/changes"), versioned_writer(f"{root}/quarantine")
 
@@ -127,6 +132,34 @@ def newest_admissions(messages: DataFrame) -> DataFrame:
     return newest.select("hadm_id", "_m.*", "event_offset")
 
 
+def merge_admissions(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the table ``<root>/admissions`` up to date with ``<root>/changes`` and return it.
+
+    Only batches that came after the last merge are read, and only the parts of the
+    table that hold their admissions are rewritten. ``<root>/merged`` notes the last
+    batch once its rows are in the table; a merge that was cut short is repeated by
+    the next one, with the same result. ``root`` belongs to one checkpoint, since the
+    batches are told apart by its numbers.
+    """
+    table, merged = f"{root}/admissions", f"{root}/merged"
+    changes = spark.read.parquet(f"{root}/changes")
+    if files.is_finished(spark, merged):
+        changes = changes.where(F.col("batch_id") > spark.read.parquet(merged).agg(F.max("batch_id")).first()[0])
+    last = changes.agg(F.max("batch_id")).first()[0]
+    part = F.pmod(F.xxhash64("hadm_id"), F.lit(TABLE_PARTS)).cast("int")
+    schema = T.StructType([f for f in changes.schema if f.name != "batch_id"] + [T.StructField(_PART, T.IntegerType())])
+    if last is not None:
+        fresh = newest_admissions(changes)
+        if files.exists(spark, table):
+            touched = [r[0] for r in changes.select(part).distinct().collect()]
+            fresh = newest_admissions(fresh.unionByName(
+                spark.read.schema(schema).parquet(table).where(F.col(_PART).isin(touched)).drop(_PART)))
+        (fresh.withColumn(_PART, part).hint("rebalance", _PART).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(_PART).parquet(table))
+        spark.range(1).select(F.lit(last).alias("batch_id")).write.mode("append").parquet(merged)
+    return spark.read.schema(schema).parquet(table).drop(_PART)
+
+
 def start_request_scoring(requests: DataFrame, bundle: Bundle, sink: str, checkpoint: str,
                           available_now: bool = True, interval: str | None = None,
                           name: str | None = None) -> StreamingQuery:

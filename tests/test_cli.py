@@ -1,7 +1,11 @@
 import os
 
+import pytest
+
 from carelake import cli
+from carelake.plans import lake
 from carelake.sources.workspace import fresh_path
+from carelake.streaming.sinks import latest_batch
 
 
 def test_lake_train_score_from_the_command_line(spark, small_dir):
@@ -17,3 +21,34 @@ def test_lake_train_score_from_the_command_line(spark, small_dir):
     cli.run(spark, cli.parser().parse_args(["score", "--gold", gold, "--bundle", bundle, "--out", f"{root}/scores"]))
     assert spark.read.parquet(f"{root}/scores").count() == spark.read.parquet(gold).count()
     assert os.path.basename(gold) == "readmission_features"
+
+
+def _run(spark, *words):
+    cli.run(spark, cli.parser().parse_args(list(words)))
+
+
+def test_topic_commands(spark, small_dir):
+    root = fresh_path(spark, "cli-topic")
+    _run(spark, "export", "--source", small_dir, "--format", "text", "--option", f"path={root}/topic")
+    admissions = spark.read.parquet(os.path.join(small_dir, "admissions.parquet"))
+    for _ in range(2):  # a second run finds no new messages
+        _run(spark, "counts", "--format", "text", "--option", f"path={root}/topic", "--sink", f"{root}/counts",
+             "--checkpoint", f"{root}/ck")
+    assert latest_batch(spark, f"{root}/counts").agg({"count": "sum"}).first()[0] == admissions.count()
+    events = os.path.join(small_dir, "admission_events.parquet")
+    _run(spark, "ingest", "--format", "parquet", "--option", f"path={events}", "--root", f"{root}/lake",
+         "--checkpoint", f"{root}/ck2")
+    assert spark.read.parquet(f"{root}/lake/admissions").count() > 0
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args(["export", "--source", "x", "--option", "path"])
+
+
+def test_verify_command(spark):
+    path = fresh_path(spark, "cli-verify")
+    spark.range(5).write.parquet(path)
+    spark.range(5).write.mode("overwrite").saveAsTable("verified_numbers")
+    _run(spark, "verify", "--table", "verified_numbers", "--path", path)
+    spark.range(6).write.mode("overwrite").saveAsTable("verified_numbers")
+    with pytest.raises(lake.PublishError):
+        _run(spark, "verify", "--table", "verified_numbers", "--path", path)
+    spark.sql("DROP TABLE verified_numbers")

@@ -127,12 +127,31 @@ def test_admission_ingest_keeps_the_newest_message(spark, odd_dir, tmp_path):
     _split_into_files(src, staged, 5, "received_at")
     stream = topics.read_events(spark, "parquet", schema=spark.read.parquet(src).schema, max_files_per_trigger=1, path=staged)
     jobs.run_until_drained(jobs.start_admission_ingest(stream, root, f"{root}/ck"))
-    again = jobs.newest_admissions(spark.read.parquet(f"{root}/changes"))
-    assert {r.hadm_id: r.asDict() for r in again.collect()} == {k: r.asDict() for k, r in got.items()}
+    assert {r.hadm_id: r.asDict() for r in jobs.merge_admissions(spark, root).collect()} == {k: r.asDict() for k, r in got.items()}
     usable = evt.decode_events(spark.read.parquet(src)).where("hadm_id IS NOT NULL").count()
     assert spark.read.parquet(f"{root}/quarantine").count() == spark.read.parquet(src).count() - usable
 
 
+def test_merge_rewrites_only_parts_with_changed_admissions(spark, tmp_path):
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "lake")
+
+    def deliver(rows):
+        messages = [(o, f'{{"HADM_ID": {h}, "DIAGNOSIS": "{d}"}}') for o, h, d in rows]
+        spark.createDataFrame(messages, "event_offset long, value string").coalesce(1).write.mode("append").parquet(topic)
+        stream = topics.read_events(spark, "parquet", schema=spark.read.parquet(topic).schema, path=topic)
+        jobs.run_until_drained(jobs.start_admission_ingest(stream, root, f"{root}/ck"))
+        table = jobs.merge_admissions(spark, root)
+        return {r.hadm_id: r.diagnosis for r in table.collect()}, set(table.inputFiles())
+
+    first, files = deliver([(i, i, "old") for i in range(300)])
+    assert first == {i: "old" for i in range(300)}
+    second, changed = deliver([(300, 7, "new"), (301, 7, "newer"), (5, 9, "late copy")])
+    assert second == first | {7: "newer"}
+    assert 1 <= len(files - changed) <= 2
+    assert deliver([(302, 1000, "more")])[0] == second | {1000: "more"}
+    assert {r.hadm_id: r.diagnosis for r in jobs.merge_admissions(spark, root).collect()} == second | {1000: "more"}
+
+
 def test_event_decode_cases(spark):
     # Made-up admission messages covering every malformed shape.
     values = ['{"HADM_ID": 5, "ADMISSION_TYPE": "X", "EXTRA": 1}', '{"HADM_ID": "5", "ADMISSION_TYPE": "X"}',
