@@ -2,35 +2,39 @@
 
 Three patterns name certain credentials: values assigned to a word like
 ``password``, cloud access keys, and long hexadecimal runs. Their values are also
-labelled examples: an automaton is learned from each kind and then scores every
-other mixed run of letters and digits in the corpus. Runs about as likely as the
-examples are reported too, as kind ``alike``.
+labelled examples: an automaton is learned from each kind, and another from ordinary
+words of the corpus. Every other run of characters that is at least as long as the
+shortest example is then scored. It is reported, as kind ``alike``, if it is about as
+likely as the examples and much likelier to be one of them than an ordinary word.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.automata import Automaton, learn_automaton
-from carelake.sources import workspace
-
 ASSIGN, ACCESS, HEX, ALIKE = KINDS = ("assign", "access", "hex", "alike")
+WORD = "word"
 EXAMPLES = 400
+WORDS = 2000
 LONGEST_EXAMPLE = 128
-LEAST_RANK = 0.1
+LEAST_RANK = 0.05
+LEAST_BITS = 12.0
 
 _ASSIGN = re.compile(
     r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-_MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+_RUN = r"[A-Za-z0-9+/_=-]{%d,}"
+_ORDINARY = re.compile(r"(?<![A-Za-z0-9+/_=-])" + _RUN % 6)
 
 # Characters of one class count as one symbol: a format, not a value, is learned.
 _CLASSES = str.maketrans({c: name for characters, name in (
@@ -38,9 +42,8 @@ _CLASSES = str.maketrans({c: name for characters, name in (
     ("GHIJKLMNOPQRSTUVWXYZ", "G")) for c in characters})
 
 
-def credential_spans(text: str) -> list[tuple[str, int, int, str]]:
-    """kind, start, end and value of the certain credentials of one text, and of
-    every other run that might be one (kind ``alike``)."""
+def certain_spans(text: str) -> list[tuple[str, int, int, str]]:
+    """kind, start, end and value of the certain credentials of one text."""
     found = []
     low = text.lower()
     if any(word in low for word in _ASSIGN_WORDS):
@@ -48,15 +51,28 @@ def credential_spans(text: str) -> list[tuple[str, int, int, str]]:
     if "AKIA" in text:
         found += [(ACCESS, m.start(), m.end(), m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(HEX, m.start(), m.end(), m[0]) for m in _HEX.finditer(text)]
-    found.sort(key=lambda span: (span[1], KINDS.index(span[0])))
-    certain = found[:]
+    return sorted(found, key=_place)
+
+
+def _place(span: tuple) -> tuple[int, int]:
+    return span[1], KINDS.index(span[0])
+
+
+def _free_of(spans: list[tuple], runs: Iterator[re.Match]) -> Iterator[re.Match]:
+    """The ``runs`` that overlap none of ``spans``; both are in order."""
     first = 0
-    for m in _RUN.finditer(text):
-        while first < len(certain) and certain[first][2] <= m.start():
+    for m in runs:
+        while first < len(spans) and spans[first][2] <= m.start():
             first += 1
-        if not any(s[1] < m.end() and s[2] > m.start() for s in certain[first:first + 3]) and _MIXED.match(m[0]):
-            found.append((ALIKE, m.start(), m.end(), m[0]))
-    return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
+        if not any(s[1] < m.end() and s[2] > m.start() for s in spans[first:first + len(KINDS)]):
+            yield m
+
+
+def labelled_values(text: str) -> list[tuple[str, str]]:
+    """kind and value of the certain credentials, and one ordinary word from the middle of the text."""
+    spans = certain_spans(text)
+    word = next(_free_of(spans, _ORDINARY.finditer(text, len(text) // 2)), None)
+    return [(s[0], s[3]) for s in spans] + ([(WORD, word[0])] if word else [])
 
 
 @dataclass(frozen=True)
@@ -78,20 +94,47 @@ def learn_format(values: list[str], least_rank: float = LEAST_RANK) -> Format:
     return Format(automaton, likelihoods[int(least_rank * len(likelihoods))])
 
 
-def _spans_column(text: Column) -> Column:
-    @F.pandas_udf("array<struct<kind: string, start: int, end: int, value: string>>")
-    def spans(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [dict(zip(("kind", "start", "end", "value"), s)) for s in credential_spans(t)])
+@dataclass(frozen=True)
+class Formats:
+    """The learned formats, ordinary words, and the length of the shortest example."""
+
+    known: tuple[Format, ...]
+    words: Automaton
+    shortest: int
+
+    def alike(self, value: str) -> bool:
+        """Whether ``value`` fits a format and is ``LEAST_BITS`` likelier under it than among ordinary words."""
+        symbols = value.translate(_CLASSES)
+        reached = [x for f in self.known if (x := f.automaton.likelihood(symbols)) >= f.least]
+        return bool(reached) and (max(reached) - self.words.likelihood(symbols)) * (len(symbols) + 1) >= LEAST_BITS
+
+
+def learn_formats(examples: dict[str, list[str]]) -> Formats | None:
+    """Learn from the values of every kind, or None where there is no credential."""
+    kinds = sorted(examples.keys() - {WORD})
+    if not kinds:
+        return None
+    words = learn_automaton([w.translate(_CLASSES) for w in examples.get(WORD, [])])
+    return Formats(tuple(learn_format(examples[k]) for k in kinds), words, min(len(v) for k in kinds for v in examples[k]))
 
-    return spans(F.coalesce(text, F.lit("")))
 
+def labelled_examples(texts: DataFrame, text: Column, examples: int = EXAMPLES, words: int = WORDS) -> dict[str, list[str]]:
+    """At most ``examples`` distinct values per certain kind and ``words`` ordinary words.
 
-def labelled_examples(spans: DataFrame, examples: int = EXAMPLES) -> dict[str, list[str]]:
-    """At most ``examples`` distinct values per certain kind, those with the smallest hashes."""
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    rows = (spans.select(F.explode("spans").alias("span")).select("span.kind", "span.value")
-            .where((F.col("kind") != ALIKE) & (F.length("value") <= LONGEST_EXAMPLE)).distinct()
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples).collect())
+    Those with the smallest hashes are taken, first per range of hashes and then among
+    all, so no task ranks all values of a kind.
+    """
+    @F.pandas_udf("array<struct<kind: string, value: string>>")
+    def values(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda t: [{"kind": k, "value": v} for k, v in labelled_values(t)])
+
+    found = (texts.select(F.explode(values(F.coalesce(text, F.lit("")))).alias("v")).select("v.kind", "v.value")
+             .where(F.length("value") <= LONGEST_EXAMPLE).distinct().withColumn("hash", F.xxhash64("value")))
+    most = F.when(F.col("kind") == WORD, words).otherwise(examples)
+    for ranges in (["kind", F.pmod("hash", F.lit(64))], ["kind"]):
+        order = Window.partitionBy(*ranges).orderBy("hash", "value")
+        found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    rows = found.collect()
     return {k: [r.value for r in rows if r.kind == k] for k in {r.kind for r in rows}}
 
 
@@ -100,31 +143,32 @@ def find_credentials(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     """doc_id and spans (kind, start, end; code points, end exclusive) for every row.
 
     Spans are ordered by start, then kind. A null text counts as empty and has no
-    spans; repeated rows repeat the result. In a corpus without certain credentials
-    nothing is learned, and no run is reported.
+    spans; repeated rows repeat the result; an empty table gives an empty one, and
+    other columns are ignored. In a corpus without certain credentials nothing is
+    learned, and no run is reported.
     """
-    workspace.ensure_checkpoint_dir(docs.sparkSession)
-    spans = docs.select(docs[doc_id].alias("doc_id"), _spans_column(docs[text]).alias("spans")).checkpoint()
-    formats = [learn_format(v) for _, v in sorted(labelled_examples(spans, examples).items())]
-    shared = docs.sparkSession.sparkContext.broadcast(formats)
-
-    @F.pandas_udf("array<boolean>")
-    def fit(values: pd.Series) -> pd.Series:
-        return values.map(lambda vs: [any(f.fits(v) for f in shared.value) for v in vs])
-
-    runs = F.filter("spans", lambda s: s["kind"] == ALIKE)
-    judged = F.when(F.size(runs) > 0, fit(F.transform(runs, lambda s: s["value"])))
-    kept = F.transform(F.filter(F.arrays_zip(runs.alias("run"), judged.alias("fits")), lambda z: z["fits"]),
-                       lambda z: z["run"])
-    everything = F.array_sort(
-        F.concat(F.filter("spans", lambda s: s["kind"] != ALIKE), F.coalesce(kept, F.filter("spans", lambda s: F.lit(False)))),
-        lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(_rank(a) - _rank(b)))
-    return spans.select("doc_id", F.transform(everything, lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
-
-
-def _rank(span: Column) -> Column:
-    return F.array_position(F.array(*map(F.lit, KINDS)), span["kind"]).cast("int")
+    shared = docs.sparkSession.sparkContext.broadcast(learn_formats(labelled_examples(docs, docs[text], examples)))
+
+    @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
+    def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        formats = shared.value
+        remembered = lru_cache(1 << 16)(formats.alike) if formats else None
+        run = re.compile(_RUN % formats.shortest) if formats else None
+
+        def alike(value: str) -> bool:
+            return remembered(value) if len(value) <= LONGEST_EXAMPLE else formats.alike(value)
+
+        def all_spans(t: str) -> list[dict]:
+            found = certain_spans(t)
+            if formats:
+                more = [(ALIKE, m.start(), m.end()) for m in _free_of(found, run.finditer(t)) if alike(m[0])]
+                found = sorted(found + more, key=_place)
+            return [{"kind": s[0], "start": s[1], "end": s[2]} for s in found]
+
+        for batch in batches:
+            yield batch.map(all_spans)
+
+    return docs.select(docs[doc_id].alias("doc_id"), spans(F.coalesce(docs[text], F.lit(""))).alias("spans"))
 
 
 def span_text(spans: Column) -> Column:

@@ -9,7 +9,7 @@ from carelake.llm.automata import learn_automaton
 
 
 def _hex(seed, n=40):
-    return "".join(random.Random(seed).choice("0123456789abcdef") for _ in range(n))
+    return "".join(random.Random(seed).choices("0123456789abcdef", k=n))
 
 
 def _base_spans(text):
@@ -41,13 +41,28 @@ def test_certain_spans_and_learned_ones(spark):
 
 
 def test_learned_format_prefers_its_own_kind():
-    keys = ["".join(random.Random(i).choice("ABCDEFGHIJKLMNOP234567") for _ in range(20)) for i in range(200)]
+    keys = ["".join(random.Random(i).choices("ABCDEFGHIJKLMNOP234567", k=20)) for i in range(200)]
     known = credentials.learn_format(keys)
-    fresh = ["".join(random.Random(1000 + i).choice("ABCDEFGHIJKLMNOP234567") for _ in range(20)) for i in range(100)]
+    fresh = ["".join(random.Random(1000 + i).choices("ABCDEFGHIJKLMNOP234567", k=20)) for i in range(100)]
     assert sum(map(known.fits, fresh)) > 70
     assert not any(map(known.fits, ["some-ordinary-words-2024", "version_1_of_the_file", "a" * 30]))
 
 
+def test_short_bare_passwords_of_a_learned_format(spark, sf_dir):
+    # Made-up passwords of 12 characters, put into the corpus's own paragraphs.
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    made = ["".join(random.Random(i).choices(letters, k=12)) for i in range(500)]
+    prose = [re.sub(r"(?i)password|passwd|secret|token|api_?key|AKIA|[0-9a-f]{24,}", "", r.text) for r in spark.read.parquet(
+        f"{sf_dir}/documents.parquet").where("text is not null").orderBy("doc_id").limit(600).collect()]
+    texts = [f"{t} password: {made[i]} end" if i < 300 else f"{t} use {made[i]} here" if i < 500 else t
+             for i, t in enumerate(prose)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "alike"}
+             for r in credentials.find_credentials(docs).collect()}
+    assert sum(made[i] in found[i] for i in range(300, 500)) >= 180
+    assert sum(len(found[i] - {made[i] if i < 500 else ""}) for i in found) <= 3
+
+
 def test_merging_generalises():
     automaton = learn_automaton(["ab" * n for n in range(1, 9)] * 20)
     assert len(automaton.visits) < 17
