@@ -3,9 +3,11 @@
 A sparse logistic regression over words and word pairs tells licence families from
 each other and from ordinary text. It learns from well-known statements, also in
 pieces, and from a bounded sample of the corpus's own paragraphs. How sure it must
-be is calibrated on ordinary paragraphs that it has not seen. A found family is
-confirmed by comparing the paragraph with the family's statements; what resembles
-them only in part is reported as ``unknown``, and what doesn't at all is dropped.
+be is calibrated on ordinary paragraphs that it has not seen. A class of its own,
+``unknown``, is learned from licences outside the families. A found family is
+confirmed by comparing the paragraph with the family's statements, above all with the
+words that no other licence uses; what resembles them only in part is reported as
+``unknown`` too, and what doesn't at all is dropped.
 
 Everything runs as DataFrame and MLlib operations, without Python on the executors.
 """
@@ -66,6 +68,21 @@ STATEMENTS = {
         "this work. CC0 1.0 Universal Public Domain Dedication"),
 }
 NONE, UNKNOWN = "none", "unknown"
+#: Statements of licences that belong to no family above.
+OTHER_STATEMENTS = (
+    "Licensed under the Eclipse Public License 2.0.",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+    "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+    "option) any later version.",
+    "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "This program is licensed under the GNU Affero General Public License, version 3.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "Licensed under the European Union Public Licence, version 1.2.",
+    "Released under the ISC License.",
+    "This project is licensed under the terms of the zlib license.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "This is free and unencumbered software released into the public domain.")
 SAMPLE_DOCUMENTS = 500
 PIECE_WORDS = 8
 FEATURES = 1 << 12
@@ -73,10 +90,15 @@ PENALTY = 0.0005
 STATEMENT_PAIRS = 3
 LEAST_AGREEMENT = 0.6
 LEAST_LIKENESS = 0.4
+LEAST_OWN = 0.5
 LEAST_PROBABILITY = 0.5
 FALSE_ALARMS = 0.001
 
 
+# A line of 50 to 100 characters that doesn't end a sentence was wrapped, and goes on in the next one.
+_WRAPPED = r"(?m)^([^\n]{49,99}[^\n.:!?\s])[ \t\r]*\n(?=[^\n\p{L}\p{N}]{0,9}[\p{L}\p{N}])"
+
+
 def _words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}-]+")
 
@@ -89,21 +111,38 @@ def _terms(words: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """doc_id, paragraph (number of the line, from 0) and words for every line that isn't empty."""
-    lines = docs.select(docs[doc_id].alias("doc_id"), F.posexplode(F.split(docs[text], "\n")).alias("paragraph", "line"))
+    """doc_id, paragraph (its number, from 0) and words for every paragraph that isn't empty.
+
+    A paragraph is a line, together with those that it was wrapped into.
+    """
+    whole = F.regexp_replace(docs[text], _WRAPPED, "$1 ")
+    lines = docs.select(docs[doc_id].alias("doc_id"), F.posexplode(F.split(whole, "\n")).alias("paragraph", "line"))
     return lines.where("line <> ''").select("doc_id", "paragraph", _words(F.col("line")).alias("words"))
 
 
 def statement_table(spark: SparkSession) -> DataFrame:
-    """family and terms of every known statement."""
-    rows = [(family, s) for family, statements in STATEMENTS.items() for s in statements]
+    """family and words of every known statement; licences outside the families are ``unknown``."""
+    rows = [(family, s) for family, statements in {**STATEMENTS, UNKNOWN: OTHER_STATEMENTS}.items() for s in statements]
     return spark.createDataFrame(rows, "family string, statement string").select(
         "family", _words(F.col("statement")).alias("words"))
 
 
+def _known_terms(spark: SparkSession) -> DataFrame:
+    """family and its statements: all terms of each, and those that no other family uses."""
+    said = statement_table(spark).select("family", F.array_distinct(_terms(F.col("words"))).alias("terms"))
+    shared = [r.term for r in said.select("family", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count_distinct("family").alias("n")).where("n > 1").collect()]
+    return said.groupBy("family").agg(F.collect_list(F.struct(
+        "terms", F.array_except("terms", F.lit(shared)).alias("own"))).alias("statements"))
+
+
+def _share(part: Column, terms: Column) -> Column:
+    return F.size(F.array_intersect(part, terms)) / F.greatest(F.size(part), F.lit(1))
+
+
 def _agreement(terms: Column, statements: Column) -> Column:
-    """The largest share of a statement's terms that occur in ``terms``."""
-    return F.array_max(F.transform(statements, lambda s: F.size(F.array_intersect(s, terms)) / F.size(F.array_distinct(s))))
+    """The largest share of a statement's terms that occur in ``terms``, 0 where there is no statement."""
+    return F.coalesce(F.array_max(F.transform(statements, lambda s: _share(s["terms"], terms))), F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -124,7 +163,7 @@ def fit_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """Learn from the known statements and the paragraphs of at most ``documents`` documents."""
     spark = docs.sparkSession
     workspace.ensure_checkpoint_dir(spark)
-    families = (NONE, *STATEMENTS)
+    families = (NONE, *STATEMENTS, UNKNOWN)
     known = statement_table(spark)
     pieces = known.select("family", F.explode(F.concat(F.array("words"), F.transform(
         F.sequence(F.lit(1), F.size("words"), F.lit(PIECE_WORDS // 2)),
@@ -160,19 +199,20 @@ def fit_licences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 def find_licences(docs: DataFrame, model: LicenceModel, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id, paragraph, licence, probability and agreement of every licence statement.
 
-    Documents without one have no row; null and empty texts never have one.
-    Repeated rows repeat the result.
+    Documents without one have no row; null and empty texts never have one, and an
+    empty table gives an empty result. Repeated rows repeat the result, and other
+    columns are ignored. A paragraph that names two families gets the likelier one.
     """
-    known = statement_table(docs.sparkSession).groupBy("family").agg(
-        F.collect_list(_terms(F.col("words"))).alias("statements"))
-    # A line without any word that speaks for a licence can't be one; few lines go on.
+    known = _known_terms(docs.sparkSession)
+    # A paragraph without any word that speaks for a licence can't be one; few go on.
     lines = paragraphs(docs, text, doc_id).where(F.arrays_overlap("words", F.lit(list(model.cues) or [""])))
     found = (model.probabilities(lines.select("doc_id", "paragraph", _terms(F.col("words")).alias("terms"))).where(1 - F.col("chances")[0] >= model.least)
              .withColumn("family", F.element_at(F.array(*map(F.lit, model.families[1:])), F.array_position(
                  F.slice("chances", 2, len(model.families)), F.array_max(F.slice("chances", 2, len(model.families)))).cast("int"))))
+    own = F.filter("statements", lambda s: _share(s["own"], F.col("terms")) >= LEAST_OWN)
+    sure = (F.col("family") != UNKNOWN) & (_agreement(F.col("terms"), own) >= LEAST_AGREEMENT)
     return (found.join(F.broadcast(known), "family")
             .withColumn("agreement", _agreement(F.col("terms"), F.col("statements")))
             .where(F.col("agreement") >= LEAST_LIKENESS)
-            .select("doc_id", "paragraph",
-                    F.when(F.col("agreement") >= LEAST_AGREEMENT, F.col("family")).otherwise(UNKNOWN).alias("licence"),
+            .select("doc_id", "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("licence"),
                     (1 - F.col("chances")[0]).alias("probability"), "agreement"))
