@@ -24,6 +24,7 @@ ASSIGN, ACCESS, HEX, ALIKE = KINDS = ("assign", "access", "hex", "alike")
 WORD = "word"
 EXAMPLES = 400
 WORDS = 2000
+SHARES = 64
 LONGEST_EXAMPLE = 128
 LEAST_RANK = 0.05
 LEAST_BITS = 12.0
@@ -121,8 +122,8 @@ def learn_formats(examples: dict[str, list[str]]) -> Formats | None:
 def labelled_examples(texts: DataFrame, text: Column, examples: int = EXAMPLES, words: int = WORDS) -> dict[str, list[str]]:
     """At most ``examples`` distinct values per certain kind and ``words`` ordinary words.
 
-    Those with the smallest hashes are taken, first per range of hashes and then among
-    all, so no task ranks all values of a kind.
+    Those with the smallest hashes are taken. Each of ``SHARES`` parts first keeps twice
+    its share and 50 more, so no task ranks all values of a kind.
     """
     @F.pandas_udf("array<struct<kind: string, value: string>>")
     def values(batch: pd.Series) -> pd.Series:
@@ -131,9 +132,9 @@ def labelled_examples(texts: DataFrame, text: Column, examples: int = EXAMPLES,
     found = (texts.select(F.explode(values(F.coalesce(text, F.lit("")))).alias("v")).select("v.kind", "v.value")
              .where(F.length("value") <= LONGEST_EXAMPLE).distinct().withColumn("hash", F.xxhash64("value")))
     most = F.when(F.col("kind") == WORD, words).otherwise(examples)
-    for ranges in (["kind", F.pmod("hash", F.lit(64))], ["kind"]):
-        order = Window.partitionBy(*ranges).orderBy("hash", "value")
-        found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+    for part, kept in (["kind", F.pmod("hash", F.lit(SHARES))], most * 2 / SHARES + 50), (["kind"], most):
+        order = Window.partitionBy(*part).orderBy("hash", "value")
+        found = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= kept)
     rows = found.collect()
     return {k: [r.value for r in rows if r.kind == k] for k in {r.kind for r in rows}}
 
