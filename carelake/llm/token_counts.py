@@ -9,7 +9,6 @@ the tokenizer, and their counts are remembered while the Python worker lives.
 from __future__ import annotations
 
 import os
-import sys
 import unicodedata
 from functools import lru_cache
 
@@ -26,18 +25,6 @@ REMEMBERED_WORDS = 1_000_000
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
-def _unassigned() -> str:
-    """A pattern for characters that Python's Unicode tables lack and the tokenizer may know."""
-    ranges: list[list[int]] = []
-    for code in range(sys.maxunicode + 1):
-        if unicodedata.category(chr(code)) == "Cn":
-            if ranges and ranges[-1][1] == code - 1:
-                ranges[-1][1] = code
-            else:
-                ranges.append([code, code])
-    return "[" + "".join(f"\\U{low:08x}-\\U{high:08x}" for low, high in ranges) + "]"
-
-
 def tokenizer_definition(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
     """The tokenizer file's content; ``folder`` defaults to ``$TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
@@ -53,7 +40,7 @@ class TokenCounter:
         self._tokenizer = Tokenizer.from_str(definition)
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self._unassigned = regex.compile(_unassigned())
+        self._assigned: set[str] = set()
         self._single = self._whole_tokens()
         self._sizes = dict(self._single)
 
@@ -74,11 +61,18 @@ class TokenCounter:
         # gets no form of its own.
         return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
+    def _has_unassigned(self, text: str) -> bool:
+        """Whether Python's Unicode tables lack a character that the tokenizer may know."""
+        fresh = set(text) - self._assigned
+        unassigned = {c for c in fresh if unicodedata.category(c) == "Cn"}
+        self._assigned |= fresh - unassigned
+        return bool(unassigned)
+
     def count(self, text: str) -> int:
         if not text.isascii():
             once = self._normalised(text)
             # Words are normalised again when they are encoded, which must not change them.
-            if self._normalised(once) != once or self._unassigned.search(text):
+            if self._normalised(once) != once or self._has_unassigned(text):
                 return self._encoded_sizes([text])[0]
         if self._special is None:
             return self._count_plain(text)
