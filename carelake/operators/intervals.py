@@ -57,7 +57,8 @@ def latest_holder(moments: DataFrame, intervals: DataFrame, entity: str, at: str
     second = F.unix_seconds(at)
     points = moments.where(F.col(at).isNotNull()).select("*", F.explode(F.array(*[
         F.struct(F.lit(n).alias("length"), F.floor(second / n).alias("slot")) for n in _LENGTHS])).alias("_s")).select(*moments.columns, "_s.*")
-    held = points.join(best, [entity, "length", "slot"]).select(*moments.columns, "_holder")
+    # Spark's size estimate misses that an interval has dozens of slots, so it would broadcast far too many of them.
+    held = points.join(best.hint("merge"), [entity, "length", "slot"]).select(*moments.columns, "_holder")
     every = moments.withColumn("_holder", F.lit(None).cast(held.schema["_holder"].dataType))
     return every.unionByName(held).groupBy(*moments.columns).agg(F.max("_holder").alias("_holder")).select(
         *moments.columns, F.col("_holder.name").alias(name))

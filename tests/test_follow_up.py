@@ -40,6 +40,17 @@ def test_holder_equals_trying_every_interval(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_slots_are_never_broadcast(spark, capsys):
+    moments = spark.createDataFrame([(1, 1, dt.datetime(2100, 1, 2))], "row int, who int, at timestamp")
+    stays = spark.createDataFrame([(7, 1, dt.datetime(2100, 1, 1), dt.datetime(2100, 1, 9))],
+                                  "stay int, who int, since timestamp, until timestamp")
+    got = latest_holder(moments, stays, "who", "at", "since", "until", "stay")
+    assert [r.stay for r in got.collect()] == [7]
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_curve_by_hand(spark):
     rows = spark.createDataFrame([(2, True), (5, True), (2, False)], "day int, readmitted boolean")
     got = [tuple(r) for r in product_limit(rows).orderBy("day").collect()]
