@@ -2,13 +2,14 @@
 
 import itertools
 import os
+import random
 from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators.diagnoses import frequent_sets, most_similar
+from carelake.operators.diagnoses import SIMILARITIES, _under_rare_codes, frequent_sets, most_similar
 from carelake.plans import backtest, cohort, lake
 from carelake.plans.gold import gold_from_sources
 from carelake.specs import GOLD_INPUT_TABLES, KEY_TABLES, SILVER_TIME_COLUMNS
@@ -95,6 +96,30 @@ def test_equal_and_empty_sets(spark):
     assert frequent_sets(stays.withColumn("readmitted", F.lit(False))).count() == 0
 
 
+def test_similar_sets_meet_and_few_others(spark):
+    pick = random.Random(3)
+    sets = {tuple(sorted({min(60, int(pick.expovariate(0.06))) for _ in range(pick.randrange(1, 12))})) for _ in range(600)}
+    sets = [[61 - c for c in reversed(s)] for s in sets]
+    rows = spark.createDataFrame([(s,) for s in sets], "codes array<int>")
+    for least in SIMILARITIES:
+        mine = _under_rare_codes(rows.withColumnRenamed("codes", "own"), "own", least)
+        met = mine.join(_under_rare_codes(rows, "codes", least), "key").where("own != codes").select("own", "codes").distinct()
+        met = {(tuple(r.own), tuple(r.codes)) for r in met.collect()}
+        pairs = [(tuple(a), tuple(b), set(a), set(b)) for a in sets for b in sets if a != b]
+        assert {(a, b) for a, b, x, y in pairs if len(x & y) >= least * len(x | y)} <= met
+        assert len(met) < sum(bool(x & y) for _, _, x, y in pairs) / 4
+
+
+def test_most_similar_equals_trying_every_pair(spark):
+    pick = random.Random(8)
+    stays = [(i, pick.randrange(60), pick.sample("abcdefghijkl", pick.randrange(1, 8))) for i in range(400)]
+    got = {r.hadm_id: (r.codes, r.similarity, r.match_hadm_id) for r in most_similar(
+        spark.createDataFrame(stays, "hadm_id long, subject_id long, codes array<string>")).collect()}
+    for stay, patient, own in stays:
+        best = max((len({*own} & {*c}) / len({*own} | {*c}), -s) for s, p, c in stays if p != patient)
+        assert got[stay] == (len(own), *((best[0], -best[1]) if best[0] >= 0.5 else (None, None)))
+
+
 def test_backtest_years_cover_gold(spark, sf_dir):
     rows = backtest.yearly_backtest(spark, sf_dir).collect()
     gold = gold_from_sources(spark, sf_dir).select("hadm_id", "readmission_30").join(
